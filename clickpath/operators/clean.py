@@ -25,13 +25,15 @@ def is_identified() -> Column:
     return F.coalesce(ev["customer-id"].isNotNull() & ev["ip"].isNotNull(), F.lit(False))
 
 
-def flatten_events(raw: DataFrame) -> DataFrame:
+def flatten_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten nested events to the stored columns, parsing the event time.
 
-    Text columns are copied unchanged; unusable times become null.
+    Text columns are copied unchanged; unusable times become null.  ``keep`` names raw
+    columns to carry along (such as ``received_at``).
     """
     ev = F.col("event")
     return raw.select(
+        *[F.col(c) for c in keep],
         F.col("id"),
         F.col("type").alias("event_type"),
         parse_event_time(ev["timestamp"]).alias("timestamp"),
@@ -44,10 +46,10 @@ def flatten_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
+def clean_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Identified events with a non-null id and a usable time, one row per input row."""
-    flat = flatten_events(raw.where(is_identified()))
-    return flat.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(*CLEAN_COLUMNS)
+    flat = flatten_events(raw.where(is_identified()), keep)
+    return flat.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(*CLEAN_COLUMNS, *keep)
 
 
 def rejected_events(raw: DataFrame) -> DataFrame:

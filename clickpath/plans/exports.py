@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clickpath.config import run_dir
 from clickpath.operators import mixture as M
@@ -69,7 +70,7 @@ def partitioned_event_export(spark: SparkSession, folder: str) -> DataFrame:
     events = sessionize(tables.clean(spark, folder)).withColumn("event_date", F.to_date("timestamp"))
     for _ in range(2):
         events.write.mode("overwrite").partitionBy("event_date").parquet(out)
-    schema = SESSIONIZED_EVENT.add("event_date", "date")
+    schema = StructType(SESSIONIZED_EVENT.fields + [StructField("event_date", DateType())])
     return spark.read.schema(schema).option("basePath", out).parquet(out)
 
 

@@ -1,0 +1,50 @@
+"""Versioned per-batch state for ``foreachBatch`` sinks.
+
+Each micro-batch ``n`` reads the state written by batch ``n - 1`` and writes its own
+under ``batch=<n>`` with ``overwrite``.  Structured Streaming replays an unfinished
+batch with the same id and data after a restart, so a replay rewrites the same folder
+and nothing is lost or counted twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+
+def batch_path(root: str, name: str, batch_id: int) -> str:
+    return f"{root}/{name}/batch={batch_id:08d}"
+
+
+def finished_batches(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Ids of the batches whose output ``name`` was written completely."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+    fs = base.getFileSystem(conf)
+    if not fs.exists(base):
+        return []
+    ids = []
+    for status in fs.listStatus(base):
+        leaf = status.getPath().getName()
+        if leaf.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(leaf.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def read_state(spark: SparkSession, root: str, name: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The state ``name`` as written by the latest batch before ``batch_id`` (empty if none)."""
+    earlier = [b for b in finished_batches(spark, root, name) if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(root, name, earlier[-1]))
+
+
+def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
+
+
+def read_all(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Every batch's output of ``name`` together, with its ``batch`` id."""
+    with_batch = StructType(schema.fields + [StructField("batch", IntegerType())])
+    return spark.read.schema(with_batch).option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/batch=*")
