@@ -10,7 +10,7 @@ from clickpath.operators import purchases as P
 from clickpath.operators import sessions as S
 from clickpath.plans.metrics import SWEEP
 
-from helpers import clean_frame
+from tests.helpers import clean_frame
 
 # Boundary fixture: timeout 8 minutes; last column is the expected session id.
 BOUNDARY = [

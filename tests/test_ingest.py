@@ -14,7 +14,7 @@ from clickpath.plans import ingest, ingest_sql
 from clickpath.plans.ingest import FeedStore
 from clickpath.schema import FEED_FILE, FEED_LINE
 
-from helpers import assert_same_rows
+from tests.helpers import assert_same_rows
 
 TIMEOUT_MICROS = 8 * 60_000_000
 

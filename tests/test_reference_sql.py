@@ -8,7 +8,7 @@ import pytest
 
 from clickpath.plans import exports, ingest, ingest_sql, metrics, metrics_sql, quality, quality_sql, study, study_sql
 
-from helpers import assert_same_rows
+from tests.helpers import assert_same_rows
 
 JOBS = {
     "clean_events": (metrics.clean_events, metrics_sql.CLEAN_EVENTS_SQL),

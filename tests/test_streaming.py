@@ -13,7 +13,7 @@ from clickpath.schema import FEED_FILE, FEED_LINE, TRACKER_EVENT
 from clickpath.streaming.feed_stream import FeedStream
 from clickpath.streaming.tracker_stream import METRICS, TrackerStream
 
-from helpers import assert_same_rows
+from tests.helpers import assert_same_rows
 
 UTC = dt.timezone.utc
 
