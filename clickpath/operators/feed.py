@@ -12,8 +12,10 @@ Every line gets exactly one outcome, the first that applies:
 ``kept``           a clean event
 
 Parsing is JVM-side: ``try_parse_json`` builds a VARIANT (strict: no single quotes,
-NaN, leading zeros or truncation) and ``schema_of_variant`` gives each field's exact
-JSON type.  The line is parsed wrapped as ``[line,0]``: a line holding one JSON value
+NaN, leading zeros or truncation) and ``schema_of_variant`` gives each scalar field's
+exact JSON type.  Whether a value is an object is tested by casting it to an empty
+struct, which succeeds only for objects and, unlike ``schema_of_variant``, does not
+describe the whole nested object.  The line is parsed wrapped as ``[line,0]``: a line holding one JSON value
 and nothing else gives exactly the two elements ``line`` and ``0``, so trailing content
 after the object is caught too.
 
@@ -65,6 +67,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     def at(path: str) -> Column:
         return F.variant_get(v, path, "variant")
 
+    def is_object(path: str) -> Column:
+        return F.try_variant_get(v, path, "struct<>").isNotNull()
+
+    event_path = FIELDS["event"][0]
+    scalars = {n: spec for n, spec in FIELDS.items() if n != "event"}
+
     parsed = lines.select("file", "line_no", "value", F.try_parse_json(wrapped).alias("_v"))
     # Type names: 'STRING', 'BIGINT', 'OBJECT<...>', 'VOID' for a JSON null, SQL null if absent.
     typed = parsed.select(
@@ -73,25 +81,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "value",
         F.try_variant_get(v, "$[1]", "bigint").alias("_tail"),
         F.schema_of_variant(at("$[2]")).alias("_extra"),
-        F.schema_of_variant(at("$[0]")).alias("_root"),
-        *[F.schema_of_variant(at(path)).alias(f"_t_{n}") for n, (path, _) in FIELDS.items()],
-        *[
-            F.try_variant_get(v, path, _TARGET.get(n, "string")).alias(f"_x_{n}")
-            for n, (path, _) in FIELDS.items()
-            if n != "event"
-        ],
+        is_object("$[0]").alias("_root_object"),
+        (at(event_path).isNull() | F.is_variant_null(at(event_path)) | is_object(event_path)).alias("_event_ok"),
+        *[F.schema_of_variant(at(path)).alias(f"_t_{n}") for n, (path, _) in scalars.items()],
+        *[F.try_variant_get(v, path, _TARGET.get(n, "string")).alias(f"_x_{n}") for n, (path, _) in scalars.items()],
         F.try_variant_get(v, FIELDS["customer_id"][0], "bigint").alias("_x_customer_num"),
     )
     single_object = (
         F.coalesce(F.col("_tail") == 0, F.lit(False))
         & F.col("_extra").isNull()
-        & F.coalesce(F.col("_root").startswith("OBJECT"), F.lit(False))
+        & F.col("_root_object")
     )
-    well_typed = F.lit(True)
-    for n, (_, accepted) in FIELDS.items():
+    well_typed = F.col("_event_ok")
+    for n, (_, accepted) in scalars.items():
         t = F.col(f"_t_{n}")
-        base = F.when(t.startswith("OBJECT"), F.lit("OBJECT")).otherwise(t)
-        well_typed = well_typed & (t.isNull() | (t == "VOID") | base.isin(*accepted))
+        well_typed = well_typed & (t.isNull() | (t == "VOID") | t.isin(*accepted))
     flags = typed.select(
         "*",
         F.col("value").rlike(r"^[ \t\r\n]*$").alias("_blank"),
