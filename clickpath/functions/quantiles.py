@@ -44,7 +44,9 @@ def exact_median(
     base = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v"))
     if not by:
         base = base.withColumn("_all", F.lit(0))
-    base = base.where(F.col("_v").isNotNull())
+    # The values are read three times (bracket, check, slice).  Materializing them once,
+    # narrow, keeps the upstream plan from running once per read, and cuts its lineage.
+    base = base.where(F.col("_v").isNotNull()).checkpoint()
 
     margin = 4.0 / accuracy
     lo_p, hi_p = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
@@ -62,7 +64,7 @@ def exact_median(
         F.col("_q")[1].alias("_hi"),
         F.floor((F.col("_n") - 1) / 2).cast("long").alias("_k1"),
         F.floor(F.col("_n") / 2).cast("long").alias("_k2"),
-    )
+    ).checkpoint()
 
     marked = base.join(stats, keys)
     # Verify the bracket: it must hold ranks k1 and k2 (0-based).  Otherwise widen it.
@@ -77,7 +79,7 @@ def exact_median(
         F.when(F.col("_below_lo") <= F.col("_k1"), F.col("_lo")).otherwise(F.col("_min")).alias("_blo"),
         F.when(F.col("_below_lo") <= F.col("_k1"), F.col("_below_lo")).otherwise(F.lit(0)).alias("_skip"),
         F.when(F.col("_upto_hi") > F.col("_k2"), F.col("_hi")).otherwise(F.col("_max")).alias("_bhi"),
-    )
+    ).checkpoint()
     inside = base.join(fixed, keys).where(
         (F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi"))
     )
