@@ -67,6 +67,16 @@ def entry_measure(column: str) -> Measure:
     return Measure(f"_entry_{column}", F.min(key).alias(f"_entry_{column}"), "min")
 
 
+def exit_measure(column: str) -> Measure:
+    """``column`` of the session's last event: latest time, then largest id.
+
+    Rows still tied give their largest value; a null loses to any value because a null
+    struct field orders first.  The struct maximum ``(timestamp, id, value)`` is associative.
+    """
+    key = F.struct(F.col("timestamp").alias("t"), F.col("id").alias("i"), F.col(column).alias("v"))
+    return Measure(f"_exit_{column}", F.max(key).alias(f"_exit_{column}"), "max")
+
+
 def timeout_width(timeouts_minutes: Sequence[float]) -> int:
     """Bucket width for a set of timeouts: the shortest one, so no bucket holds a break."""
     width = minutes_to_micros(min(timeouts_minutes))

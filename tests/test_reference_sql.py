@@ -6,7 +6,19 @@ import os
 import duckdb
 import pytest
 
-from clickpath.plans import exports, ingest, ingest_sql, metrics, metrics_sql, quality, quality_sql, study, study_sql
+from clickpath.plans import (
+    exports,
+    ingest,
+    ingest_sql,
+    journeys,
+    journeys_sql,
+    metrics,
+    metrics_sql,
+    quality,
+    quality_sql,
+    study,
+    study_sql,
+)
 
 from tests.helpers import assert_same_rows
 
@@ -70,6 +82,16 @@ JOBS = {
     "partitioned_event_export": (exports.partitioned_event_export, quality_sql.PARTITIONED_EVENT_EXPORT_SQL),
     "sessionize_by_device": (exports.sessionize_by_device, quality_sql.SESSIONIZE_BY_DEVICE_SQL),
     "sessionize_hybrid": (exports.sessionize_hybrid, quality_sql.SESSIONIZE_HYBRID_SQL),
+    "page_exit_rates": (journeys.page_exit_rates, journeys_sql.PAGE_EXIT_RATES_SQL),
+    "sessions_per_customer_distribution": (
+        journeys.sessions_per_customer_distribution,
+        journeys_sql.SESSIONS_PER_CUSTOMER_DISTRIBUTION_SQL,
+    ),
+    "conversion_by_session_number": (journeys.conversion_by_session_number, journeys_sql.CONVERSION_BY_SESSION_NUMBER_SQL),
+    "search_queries_before_purchase": (
+        journeys.search_queries_before_purchase,
+        journeys_sql.SEARCH_QUERIES_BEFORE_PURCHASE_SQL,
+    ),
 }
 
 TABLES = ["shop_events", "feed_lines", "feed_files", "events"]
