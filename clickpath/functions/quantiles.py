@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Largest statically known group count whose bracket tables are broadcast.
+MAX_BROADCAST_GROUPS = 10_000
 
 
 def exact_median(
@@ -32,14 +34,23 @@ def exact_median(
     by: Sequence[str] = (),
     alias: str = "median",
     accuracy: int = DEFAULT_ACCURACY,
+    fixed_groups: int | None = None,
 ) -> DataFrame:
     """Interpolated median of ``value`` per group of ``by`` columns (nulls ignored).
 
     Returns one row per group with at least one non-null value (one row in all when
     ``by`` is empty, with a null median when there is no value): the ``by`` columns and
     ``alias`` as DOUBLE.
+
+    ``fixed_groups`` is a bound on the number of groups known from the call itself (such
+    as the number of stacked metrics).  The per-group bracket tables then have at most
+    that many rows, so they are broadcast and the values are never shuffled by group key.
+    Without a bound the join strategy is left to Spark (AQE broadcasts small sides).
     """
     by = list(by)
+    if not by:
+        fixed_groups = 1
+    side = F.broadcast if fixed_groups is not None and fixed_groups <= MAX_BROADCAST_GROUPS else (lambda d: d)
     keys = by if by else ["_all"]
     base = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v"))
     if not by:
@@ -66,7 +77,7 @@ def exact_median(
         F.floor(F.col("_n") / 2).cast("long").alias("_k2"),
     ).checkpoint()
 
-    marked = base.join(stats, keys)
+    marked = base.join(side(stats), keys)
     # Verify the bracket: it must hold ranks k1 and k2 (0-based).  Otherwise widen it.
     checks = marked.groupBy(*keys).agg(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below_lo"),
@@ -80,7 +91,7 @@ def exact_median(
         F.when(F.col("_below_lo") <= F.col("_k1"), F.col("_below_lo")).otherwise(F.lit(0)).alias("_skip"),
         F.when(F.col("_upto_hi") > F.col("_k2"), F.col("_hi")).otherwise(F.col("_max")).alias("_bhi"),
     ).checkpoint()
-    inside = base.join(fixed, keys).where(
+    inside = base.join(side(fixed), keys).where(
         (F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi"))
     )
     w = Window.partitionBy(*keys).orderBy("_v")
@@ -118,7 +129,7 @@ def median_columns(df: DataFrame, columns: dict[str, str], by: Sequence[str] = (
             )
         ).alias("_s"),
     ).select(*by, F.col("_s.m").alias("_metric"), F.col("_s.x").alias("_x"))
-    med = exact_median(stacked, "_x", by=by + ["_metric"], alias="_m")
+    med = exact_median(stacked, "_x", by=by + ["_metric"], alias="_m", fixed_groups=None if by else len(names))
     return med.groupBy(*by).agg(
         *[F.max(F.when(F.col("_metric") == i, F.col("_m"))).alias(n) for i, n in enumerate(names)]
     )

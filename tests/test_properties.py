@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickpath.functions.quantiles import exact_median
+from clickpath.functions.quantiles import exact_median, median_columns
 from clickpath.operators import gaps as G
 from clickpath.operators import sessions as S
 from clickpath.schema import CLEAN_EVENT
@@ -89,3 +89,18 @@ def test_exact_median_matches_statistics(spark):
     assert abs(overall[0][0] - statistics.median([v for _, v in rows if v is not None])) < 1e-9
     empty = exact_median(df.where("v > 1e9"), "v").collect()
     assert len(empty) == 1 and empty[0][0] is None
+
+
+def test_median_columns_take_each_column_over_its_own_values(spark):
+    rng = random.Random(5)
+    rows = [(float(rng.randrange(40)), None if i % 3 == 0 else rng.random()) for i in range(3001)]
+    rows += [(None, None)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = median_columns(df, {"ma": "a", "mb": "b", "mc": "b"}).where(F.lit(True)).collect()
+    assert len(got) == 1
+    a = statistics.median([r[0] for r in rows if r[0] is not None])
+    b = statistics.median([r[1] for r in rows if r[1] is not None])
+    assert abs(got[0]["ma"] - a) < 1e-9
+    assert abs(got[0]["mb"] - b) < 1e-9 and abs(got[0]["mc"] - b) < 1e-9
+    none = median_columns(df.where("a > 1e9"), {"ma": "a"}).collect()
+    assert len(none) == 1 and none[0]["ma"] is None
