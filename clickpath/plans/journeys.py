@@ -1,7 +1,8 @@
 """Jobs about how customers move through the shop: how often they come back, in which
-session they first buy, what they search for before buying, and where they leave.
+session they first buy, what they search for before buying, which pages they move
+between, and where they leave.
 
-All four work from the per-``(customer, time bucket)`` table of
+All of them work from the per-``(customer, time bucket)`` table of
 :mod:`clickpath.operators.timeline`, so a customer with a very large share of the events
 is combined map-side before any shuffle and never becomes one task.  Totals used as
 denominators are scalar subqueries: Spark computes them once and folds them in as a
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from clickpath.config import DEFAULT_TIMEOUT_MINUTES, PURCHASE_EVENT
 from clickpath.operators import purchases as P
 from clickpath.operators import sessions as S
-from clickpath.operators.timeline import bucket_table, with_bucket
+from clickpath.operators.timeline import bucket_table, with_bucket, with_previous
 from clickpath.plans import tables
 
 # How many queries each customer group reports in the search comparison.
@@ -166,3 +167,31 @@ def search_queries_before_purchase(
         "sessions",
         "customers",
     )
+
+
+def session_path_transitions(
+    spark: SparkSession, folder: str, timeout_minutes: float = DEFAULT_TIMEOUT_MINUTES
+) -> DataFrame:
+    """Counts of moves from one page to another within the folder's sessions."""
+    return page_transitions(tables.clean(spark, folder), timeout_minutes)
+
+
+def page_transitions(events: DataFrame, timeout_minutes: float = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
+    """Counts of moves from one page to another within sessions of clean ``events``.
+
+    Within a session, events that carry a page are taken in order of time, then id, then
+    page; each consecutive pair on different pages is a move ``from_page -> to_page`` (a
+    reload or a repeated delivery of the same page is not).  ``share_of_moves_from`` is
+    the move's share of all moves out of ``from_page``.  Previous pages are found per
+    ``(customer, session, time bucket)``, so a long session is not sorted in one task.
+    """
+    paged = S.sessionize(events, timeout_minutes).where(F.col("page").isNotNull())
+    width = S.timeout_width([timeout_minutes])
+    prev = with_previous(paged, ["customer_id", "session_id"], "timestamp", ["id", "page"], ["page"], width)
+    moves = (
+        prev.where(F.col("prev_page").isNotNull() & (F.col("prev_page") != F.col("page")))
+        .groupBy(F.col("prev_page").alias("from_page"), F.col("page").alias("to_page"))
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+    out_of = Window.partitionBy("from_page")
+    return moves.withColumn("share_of_moves_from", F.col("transitions") / F.sum("transitions").over(out_of))

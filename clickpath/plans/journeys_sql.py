@@ -59,3 +59,14 @@ ranked AS (
   FROM counted
 )
 SELECT * FROM ranked WHERE rank <= 20"""
+
+SESSION_PATH_TRANSITIONS_SQL = f"""WITH {CLEAN},{sessions_cte()},
+ordered AS (
+  SELECT page, lag(page) OVER (PARTITION BY customer_id, session_id ORDER BY "timestamp", id, page) AS prev_page
+  FROM sessionized WHERE page IS NOT NULL
+),
+moves AS (
+  SELECT prev_page AS from_page, page AS to_page, count(*) AS transitions FROM ordered
+  WHERE prev_page IS NOT NULL AND prev_page <> page GROUP BY 1, 2
+)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_page) AS share_of_moves_from FROM moves"""

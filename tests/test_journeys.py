@@ -1,9 +1,9 @@
-"""The exit page of a session and how searches are counted, on small hand-built rows."""
+"""Exit pages, page moves and how searches are counted, on small hand-built rows."""
 
 from pyspark.sql import functions as F
 
 from clickpath.operators import sessions as S
-from clickpath.plans.journeys import search_text
+from clickpath.plans.journeys import page_transitions, search_text
 
 from tests.helpers import clean_frame
 
@@ -39,3 +39,19 @@ def test_searches_are_counted_without_case_or_outer_spaces(spark):
     df = spark.createDataFrame([("  Kettle ",), ("KETTLE",), ("   ",), ("",), (None,)], "query STRING")
     got = [r[0] for r in df.select(search_text(F.col("query"))).collect()]
     assert got == ["kettle", "kettle", None, None, None]
+
+
+def test_page_moves_skip_reloads_pageless_events_and_session_breaks(spark):
+    rows = [
+        (1, "a", "2022-04-20T10:00:00", "page_view", None, None, "/home"),
+        (2, "a", "2022-04-20T10:01:00", "page_view", None, None, "/home"),
+        (3, "a", "2022-04-20T10:02:00", "search", None, None, None),
+        (4, "a", "2022-04-20T10:03:00", "page_view", None, None, "/shoes"),
+        (5, "a", "2022-04-20T10:04:00", "page_view", None, None, "/home"),
+        # 20 minutes idle: the next page starts a new session, so no move into it.
+        (6, "a", "2022-04-20T10:24:00", "page_view", None, None, "/cart"),
+        (7, "b", "2022-04-20T10:00:30", "page_view", None, None, "/home"),
+        (8, "b", "2022-04-20T10:00:30", "page_view", None, None, "/shoes"),
+    ]
+    got = {(r[0], r[1]): (r[2], r[3]) for r in page_transitions(clean_frame(spark, rows), 8).collect()}
+    assert got == {("/home", "/shoes"): (2, 1.0), ("/shoes", "/home"): (1, 1.0)}

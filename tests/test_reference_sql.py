@@ -92,6 +92,7 @@ JOBS = {
         journeys.search_queries_before_purchase,
         journeys_sql.SEARCH_QUERIES_BEFORE_PURCHASE_SQL,
     ),
+    "session_path_transitions": (journeys.session_path_transitions, journeys_sql.SESSION_PATH_TRANSITIONS_SQL),
 }
 
 TABLES = ["shop_events", "feed_lines", "feed_files", "events"]
