@@ -109,12 +109,19 @@ def exact_median(
     return total.join(result, "_all", "left").select(alias)
 
 
-def median_columns(df: DataFrame, columns: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+def median_columns(
+    df: DataFrame,
+    columns: dict[str, str],
+    by: Sequence[str] = (),
+    groups: int | None = None,
+) -> DataFrame:
     """Medians of several columns of one DataFrame, each over its own non-null values.
 
     The columns are stacked into ``(metric, value)`` rows in a single pass, one grouped
     median is taken, and the metrics are folded back into one column each.  With ``by``
     empty the result is always one row, with null where a column has no value.
+    ``groups`` is a bound on the number of ``by`` groups when the caller knows one (for
+    example a fixed list of timeouts); see ``exact_median``'s ``fixed_groups``.
     """
     by = list(by)
     names = list(columns)
@@ -129,7 +136,8 @@ def median_columns(df: DataFrame, columns: dict[str, str], by: Sequence[str] = (
             )
         ).alias("_s"),
     ).select(*by, F.col("_s.m").alias("_metric"), F.col("_s.x").alias("_x"))
-    med = exact_median(stacked, "_x", by=by + ["_metric"], alias="_m", fixed_groups=None if by else len(names))
+    bound = len(names) if not by else (len(names) * groups if groups is not None else None)
+    med = exact_median(stacked, "_x", by=by + ["_metric"], alias="_m", fixed_groups=bound)
     return med.groupBy(*by).agg(
         *[F.max(F.when(F.col("_metric") == i, F.col("_m"))).alias(n) for i, n in enumerate(names)]
     )

@@ -70,18 +70,21 @@ def once_per_customer(value, keys: tuple[str, ...]):
     return F.when(F.col("session_id") == F.min("session_id").over(w), value)
 
 
-def order_metrics_from_sessions(buyers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def order_metrics_from_sessions(
+    buyers: DataFrame, by: tuple[str, ...] = (), groups: int | None = None
+) -> DataFrame:
     """Median qualifying sessions per buyer and median qualifying session minutes.
 
     Buyers without a qualifying session do not count; the duration median pools all
     qualifying sessions, time after the purchase included.  One row per group of ``by``
     (one row in all when ``by`` is empty), nulls for empty inputs.  Both medians come
     from the same rows: each buyer's count sits on one of its qualifying sessions.
+    ``groups`` bounds the number of ``by`` groups when the caller knows it.
     """
     keys = (*by, "customer_id")
     q = qualifying(buyers)
     q = q.withColumn("_visits", once_per_customer(F.count(F.lit(1)).over(Window.partitionBy(*keys)), keys))
-    return median_columns(q, {METRIC_NAMES[0]: "_visits", METRIC_NAMES[1]: "duration_minutes"}, by=by)
+    return median_columns(q, {METRIC_NAMES[0]: "_visits", METRIC_NAMES[1]: "duration_minutes"}, by=by, groups=groups)
 
 
 def order_metrics(
@@ -137,7 +140,7 @@ def order_metrics_by_timeout(
     buyers = with_first_purchase(s, ("timeout_minutes", "customer_id")).where(
         F.col("first_purchase_time").isNotNull()
     )
-    return order_metrics_from_sessions(buyers, by=("timeout_minutes",))
+    return order_metrics_from_sessions(buyers, by=("timeout_minutes",), groups=len(timeouts_minutes))
 
 
 def order_metrics_by_week(buyers: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def device_policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         (F.count_if(F.col("duration_micros") < 60_000_000) / F.count(F.lit(1))).alias("share_under_1_minute"),
     )
-    med = median_columns(allp, {"median_minutes": "duration_minutes"}, by=["policy"])
+    med = median_columns(allp, {"median_minutes": "duration_minutes"}, by=["policy"], groups=len(POLICIES))
     return counts.join(med, "policy", "left").select("policy", "sessions", "median_minutes", "share_under_1_minute")
 
 
