@@ -8,8 +8,9 @@ instead
    at most ``n / accuracy``), widening a bracket to the group's minimum or maximum in the
    rare case that the approximation misses,
 2. counts the values below the bracket, and
-3. sorts only the values inside the bracket, about ``8 n / accuracy`` of them, to read
-   the exact middle values.
+3. counts the values inside the bracket (about ``8 n / accuracy`` of them) per distinct
+   value and runs a cumulative count over those distinct values to read the exact middle
+   values; repeats of one value never reach a sort as rows.
 
 The median interpolates: an even count takes the mean of the two middle values.  All
 three steps are aggregations or joins keyed by the group columns, so the work is spread
@@ -94,12 +95,27 @@ def exact_median(
     inside = base.join(side(fixed), keys).where(
         (F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi"))
     )
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = inside.withColumn("_rank", F.col("_skip") + F.row_number().over(w) - 1)
-    middle = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
-    picked = middle.groupBy(*keys).agg(
-        F.min("_v").alias("_a"),
-        F.max("_v").alias("_b"),
+    # Rank distinct values, not rows: rows are first counted per (group, value), which
+    # Spark combines map-side, so a median on a much repeated value (zero-length sessions,
+    # small visit counts) never sorts those repeats in one task.
+    counted = inside.groupBy(*keys, "_v").agg(
+        F.count("*").alias("_c"),
+        F.max("_skip").alias("_skip"),
+        F.max("_k1").alias("_k1"),
+        F.max("_k2").alias("_k2"),
+    )
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # 0-based ranks [_from, _to) held by each distinct value.
+    ranked = counted.withColumn("_to", F.col("_skip") + F.sum("_c").over(w)).withColumn(
+        "_from", F.col("_to") - F.col("_c")
+    )
+
+    def holds(k: str):
+        return (F.col("_from") <= F.col(k)) & (F.col(k) < F.col("_to"))
+
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when(holds("_k1"), F.col("_v"))).alias("_a"),
+        F.max(F.when(holds("_k2"), F.col("_v"))).alias("_b"),
     )
     result = picked.select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.lit(0.5)).alias(alias))
     if by:

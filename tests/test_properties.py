@@ -104,3 +104,15 @@ def test_median_columns_take_each_column_over_its_own_values(spark):
     assert abs(got[0]["mb"] - b) < 1e-9 and abs(got[0]["mc"] - b) < 1e-9
     none = median_columns(df.where("a > 1e9"), {"ma": "a"}).collect()
     assert len(none) == 1 and none[0]["ma"] is None
+
+
+def test_exact_median_on_much_repeated_values(spark):
+    rng = random.Random(3)
+    rows = [(0, 0.0)] * 1500 + [(0, rng.random() * 5) for _ in range(1000)]
+    # Even count whose two middle values straddle the end of a long run of repeats.
+    rows += [(1, 2.0)] * 700 + [(1, 9.0)] * 700
+    rows += [(2, 7.0)] * 999
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r["median"] for r in exact_median(df, "v", by=["g"]).collect()}
+    for g in range(3):
+        assert got[g] == statistics.median([v for k, v in rows if k == g])
