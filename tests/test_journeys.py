@@ -1,5 +1,8 @@
 """Exit pages, page moves and how searches are counted, on small hand-built rows."""
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from clickpath.operators import sessions as S
@@ -55,3 +58,39 @@ def test_page_moves_skip_reloads_pageless_events_and_session_breaks(spark):
     ]
     got = {(r[0], r[1]): (r[2], r[3]) for r in page_transitions(clean_frame(spark, rows), 8).collect()}
     assert got == {("/home", "/shoes"): (2, 1.0), ("/shoes", "/home"): (1, 1.0)}
+
+
+def _moves_by_hand(rows, timeout_s):
+    """Page moves computed row by row: split by idle time, then pair consecutive pages."""
+    out = {}
+    by_customer = {}
+    for i, c, t, _, _, _, page in rows:
+        by_customer.setdefault(c, []).append((t, i, page))
+    for evs in by_customer.values():
+        evs.sort(key=lambda e: (e[0], e[1], e[2] or ""))
+        sessions, last = [], None
+        for t, i, page in evs:
+            sec = (dt.datetime.fromisoformat(t) - dt.datetime(2000, 1, 1)).total_seconds()
+            if last is None or sec - last > timeout_s:
+                sessions.append([])
+            sessions[-1].append((t, i, page))
+            last = sec
+        for s in sessions:
+            pages = [p for _, _, p in sorted(s, key=lambda e: (e[0], e[1], e[2] or "")) if p is not None]
+            for a, b in zip(pages, pages[1:]):
+                if a != b:
+                    out[(a, b)] = out.get((a, b), 0) + 1
+    return out
+
+
+def test_page_moves_match_a_row_by_row_count(spark):
+    rng = random.Random(17)
+    base = dt.datetime(2022, 4, 20, 23, 40)
+    rows, t = [], {}
+    for i in range(600):
+        c = rng.choice(["a", "b", "c"])
+        t[c] = t.get(c, 0) + rng.choice([0, 5, 30, 200, 479, 480, 481, 900])
+        stamp = (base + dt.timedelta(seconds=t[c])).isoformat()
+        rows.append((i, c, stamp, "page_view", None, None, rng.choice(["/a", "/b", "/c", None])))
+    got = {(r[0], r[1]): r[2] for r in page_transitions(clean_frame(spark, rows), 8).collect()}
+    assert got == _moves_by_hand(rows, 8 * 60)
