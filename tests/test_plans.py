@@ -1,5 +1,8 @@
 """Plan shape: no Python evaluation, pruned scans, and the shuffles the design relies on."""
 
+from pyspark.sql import functions as F
+
+from clickpath.functions.quantiles import median_columns
 from clickpath.plans import metrics, study
 
 
@@ -17,3 +20,10 @@ def test_flagship_runs_in_the_jvm_with_pruned_scans(spark, small):
 def test_sweep_sorts_the_events_once(spark, small):
     plan = _plan(study.timeout_sweep(spark, small))
     assert plan.count("Window [lag(") == 1
+
+
+def test_a_global_median_broadcasts_its_brackets_and_ranks_distinct_values(spark):
+    df = spark.range(5000).select((F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 3).cast("double").alias("b"))
+    plan = _plan(median_columns(df, {"ma": "a", "mb": "b"}))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "row_number" not in plan
