@@ -25,6 +25,7 @@ MAX_LABELLED = 8_000
 FOLDS = 4
 FEATURES = 1 << 16
 SELECTED_FEATURES = 600
+LEAST_DOCUMENTS = 3  # training documents a feature must occur in
 RIDGE = 0.3
 # Share of documents without the category that the decision threshold lets through in training.
 FALSE_ALARMS = 0.002
@@ -85,12 +86,16 @@ class _Sample:
     """The training documents' scaled feature counts, as one sparse matrix by rows."""
 
     def __init__(self, words: np.ndarray, features: list[np.ndarray], counts: list[np.ndarray]):
-        self.rows = np.repeat(np.arange(len(words)), [len(f) for f in features])
-        self.columns = np.concatenate([*features, np.zeros(0, np.int32)]).astype(np.int64)
-        found = np.bincount(self.columns, minlength=FEATURES)
-        self.rarity = np.log((len(words) + 1) / (found + 1))
-        scale = 1 / np.sqrt(np.maximum(words, 1))
-        self.values = np.concatenate([*counts, np.zeros(0, np.float32)]) * scale[self.rows] * self.rarity[self.columns]
+        found = np.zeros(FEATURES, np.int64)
+        for f in features:
+            found[f] += 1
+        self.rarity = np.log((len(words) + 1) / (found + 1)).astype(np.float32)
+        common = [found[f] >= LEAST_DOCUMENTS for f in features]
+        self.rows = np.repeat(np.arange(len(words), dtype=np.int32), [k.sum() for k in common])
+        self.columns = np.concatenate([np.zeros(0, np.int32), *(f[k] for f, k in zip(features, common))])
+        self.values = np.concatenate([np.zeros(0, np.float32), *(c[k] for c, k in zip(counts, common))])
+        scale = (1 / np.sqrt(np.maximum(words, 1))).astype(np.float32)
+        self.values = self.values * scale[self.rows] * self.rarity[self.columns]
         self.size = len(words)
 
     def fit(self, y: np.ndarray, chosen: np.ndarray, earlier: np.ndarray) -> Linear:
