@@ -50,14 +50,14 @@ def marked_words(text: str) -> list[str]:
 
 
 class _Words(dict):
-    """The ids of each distinct marked word, segmented when first asked for."""
+    """The ids of each distinct marked word as packed 32-bit numbers, segmented when first asked for."""
 
     def __init__(self, tokenizer: sentencepiece.SentencePieceProcessor):
         self.tokenizer, self.lone_mark = tokenizer, [tokenizer.piece_to_id(MARK)]
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         # The tokenizer puts the first mark in front by itself.
-        ids = self.tokenizer.encode(word[1:]) if len(word) > 1 else self.lone_mark
+        ids = np.array(self.tokenizer.encode(word[1:]) if len(word) > 1 else self.lone_mark, np.int32).tobytes()
         if len(word) <= KEPT_LENGTH:
             if len(self) >= KEPT_WORDS:
                 self.clear()
@@ -79,14 +79,9 @@ def encode(text: Column | str, model_file: str | None = None) -> Column:
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _words(path)
         for batch in texts:
-            flat, ends = [np.zeros(0, np.int32)], [0]
-            for text in batch:
-                own: list[int] = []
-                for part in map(words.__getitem__, marked_words(text.as_py() or "")):
-                    own += part
-                flat.append(np.array(own, np.int32))
-                ends.append(ends[-1] + len(own))
-            values = pa.array(np.concatenate(flat), pa.int32())
+            packed = [b"".join(map(words.__getitem__, marked_words(t.as_py() or ""))) for t in batch]
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+            values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=batch.is_null())
 
     return ids(text)
