@@ -73,7 +73,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     event_path = FIELDS["event"][0]
     scalars = {n: spec for n, spec in FIELDS.items() if n != "event"}
 
-    parsed = lines.select("file", "line_no", "value", F.try_parse_json(wrapped).alias("_v"))
+    # The parser stops at the bracket that closes the array.  A line that closes it early can
+    # hide its end there, so such lines must also be the second and last element of an array.
+    last = F.when(F.col("value").contains("]"), F.try_parse_json(F.concat(F.lit("[0,"), F.col("value"), F.lit("]"))))
+    parsed = lines.select("file", "line_no", "value", F.try_parse_json(wrapped).alias("_v"), last.alias("_last"))
     # Type names: 'STRING', 'BIGINT', 'OBJECT<...>', 'VOID' for a JSON null, SQL null if absent.
     typed = parsed.select(
         "file",
@@ -82,6 +85,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$[1]", "bigint").alias("_tail"),
         F.schema_of_variant(at("$[2]")).alias("_extra"),
         is_object("$[0]").alias("_root_object"),
+        (
+            ~F.col("value").contains("]")
+            | (F.try_variant_get("_last", "$[1]", "struct<>").isNotNull() & F.variant_get("_last", "$[2]", "variant").isNull())
+        ).alias("_whole"),
         (at(event_path).isNull() | F.is_variant_null(at(event_path)) | is_object(event_path)).alias("_event_ok"),
         *[F.schema_of_variant(at(path)).alias(f"_t_{n}") for n, (path, _) in scalars.items()],
         *[F.try_variant_get(v, path, _TARGET.get(n, "string")).alias(f"_x_{n}") for n, (path, _) in scalars.items()],
@@ -91,6 +98,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("_tail") == 0, F.lit(False))
         & F.col("_extra").isNull()
         & F.col("_root_object")
+        & F.col("_whole")
     )
     well_typed = F.col("_event_ok")
     for n, (_, accepted) in scalars.items():

@@ -64,7 +64,7 @@ def intrinsic_violations(kept: DataFrame) -> DataFrame:
     return repeated.unionByName(long_rows.select("file", "violation", F.col("rows").cast("long").alias("rows")))
 
 
-def decide_files(kept: DataFrame, files: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def decide_files(kept: DataFrame, files: DataFrame) -> DataFrame:
     """``file, _ord, accepted`` for every file with kept events."""
     orders = file_orders(kept, files)
     bad = intrinsic_violations(kept).select("file").distinct().withColumn("_bad", F.lit(True))
@@ -84,9 +84,8 @@ def decide_files(kept: DataFrame, files: DataFrame, max_rounds: int = 10_000) ->
         .alias("state"),
     ).checkpoint()
 
-    for _ in range(max_rounds):
-        if state.where(F.col("state") == "pending").limit(1).count() == 0:
-            break
+    # Each round decides at least the earliest pending file, so this ends.
+    while not state.where(F.col("state") == "pending").isEmpty():
         x = shared.join(state.select("file", "state"), "file")
         per_id = x.groupBy("id").agg(
             F.min(F.when(F.col("state") == "accepted", F.col("_ord"))).alias("_acc"),
@@ -106,8 +105,6 @@ def decide_files(kept: DataFrame, files: DataFrame, max_rounds: int = 10_000) ->
             .otherwise(F.lit("pending"))
             .alias("state"),
         ).checkpoint()
-    else:
-        raise RuntimeError("file acceptance did not settle")
     return state.select("file", "_ord", (F.col("state") == "accepted").alias("accepted"))
 
 

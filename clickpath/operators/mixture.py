@@ -47,7 +47,13 @@ def fit_two_normals(x: np.ndarray, n: np.ndarray, starts: int = 40, iterations:
     spread = math.sqrt(max(float(np.sum(n * (x - np.sum(n * x) / total) ** 2) / total), MIN_SD**2))
     best, best_ll = None, -np.inf
     rng = np.random.default_rng(7)
-    for k in range(starts):
+    # The best fit may spend one part on a single value that many gaps share, such as a fixed
+    # refresh interval, which wide starts never find: also start with the narrowest part there.
+    cells = np.round(x / (2 * MIN_SD)).astype(int)
+    cells -= cells.min()
+    dense = np.argsort(-np.bincount(cells, n))[: starts // 2]
+    narrow = [float(np.average(x[cells == c], weights=n[cells == c])) for c in dense if n[cells == c].sum() > 0]
+    for k in range(starts + len(narrow)):
         if k < starts // 2:
             q1, q2 = (k + 1) / (starts // 2 + 2) * 0.5, 0.5 + (k + 1) / (starts // 2 + 2) * 0.5
         else:
@@ -56,6 +62,10 @@ def fit_two_normals(x: np.ndarray, n: np.ndarray, starts: int = 40, iterations:
         m2 = xs[min(np.searchsorted(cdf, q2), len(xs) - 1)]
         s1 = s2 = max(spread / 2, MIN_SD)
         w1 = 0.5
+        if k >= starts:
+            m1, s1 = narrow[k - starts], MIN_SD
+            m2, s2 = float(np.average(x, weights=n)), max(spread, MIN_SD)
+            w1 = min(0.9, float(n[np.abs(x - m1) <= 2 * MIN_SD].sum() / total))
         prev = -np.inf
         for _ in range(iterations):
             l1 = np.log(w1) + _normal_logpdf(x, m1, s1)

@@ -28,29 +28,31 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "multiLine": "true",
     "mode": "FAILFAST",
 }
 
 # On reading, a quoted empty field is first given this marker (a lone NUL character),
-# then turned back into the empty string; an unquoted empty field is null.
+# then turned back into the empty string; an unquoted empty field is null.  Text made of
+# NUL characters alone is written with one more, so that it cannot be taken for the marker.
 _EMPTY_MARK = "\u0000"
+_ONLY_MARKS = "^\\x00+$"
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to every string column."""
+    return df.select(*(change(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    marked = _texts(df, lambda c: F.when(c.rlike(_ONLY_MARKS), F.concat(c, F.lit(_EMPTY_MARK))).otherwise(c))
+    marked.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
-    return df.select(
-        *[
-            F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if f.dataType.typeName() == "string"
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    return _texts(df, lambda c: F.when(c.rlike(_ONLY_MARKS), F.substring(c, 2, 2**31 - 1)).otherwise(c))
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:

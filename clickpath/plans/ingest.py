@@ -5,13 +5,15 @@ A store is a folder (normally under the shared ``spark.checkpoint.dir``) holding
 * ``versions/<run>/events``      the sessionized events table written by a run,
 * ``versions/<run>/files``       every file's decision as of that run, with its load time,
 * ``versions/<run>/violations``  the violations of the files refused so far,
-* ``quarantine/<run>``           rejected lines with their reason,
+* ``parsed/run=<run>``           the events of the files that a run was the first to see,
+* ``quarantine/run=<run>``       those files' rejected lines with their reason,
 * ``commits``                    one row per finished run naming its version.
 
 A run becomes current only when its commit row is written, the last step, so a run
 stopped anywhere leaves the previous version current and the next run redoes the work.
-A run with no new file changes nothing.  Decisions are recomputed over all files in
-landed order each run, so a file that lands late keeps its place; the customers whose
+Only files not seen before are parsed, and a file counts as seen once its lines have
+landed, whatever the manifest says.  A run with no new file changes nothing.  Decisions
+are made over all files' stored events in landed order each run, so a file that lands late keeps its place; the customers whose
 events change are re-sessionized from their whole history and everyone else's rows
 are carried over unchanged.
 """
@@ -23,6 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpath.config import DEFAULT_TIMEOUT_MINUTES, run_dir
 from clickpath.operators import feed
@@ -44,12 +47,12 @@ class FeedStore:
         self.timeout_minutes = timeout_minutes
 
     # -- reading -----------------------------------------------------------------
+    def commits(self) -> DataFrame | None:
+        return store.read_if_written(self.spark, f"{self.root}/commits", COMMITS_SCHEMA)
+
     def current_version(self) -> str | None:
-        try:
-            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.root}/commits")
-        except Exception:
-            return None
-        row = commits.orderBy(F.col("run").desc()).select("version").first()
+        commits = self.commits()
+        row = None if commits is None else commits.orderBy(F.col("run").desc()).select("version").first()
         return None if row is None else row[0]
 
     def events(self) -> DataFrame:
@@ -73,21 +76,25 @@ class FeedStore:
     def load(self, lines: DataFrame, files: DataFrame) -> DataFrame:
         """Load every landed file not yet loaded; returns the current events table."""
         spark = self.spark
+        previous = self.file_log()
+        if previous is not None:
+            lines = lines.join(previous.select("file"), "file", "left_anti")
+        if lines.isEmpty():
+            return self.events()
         run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         version = f"{self.root}/versions/{run}"
 
         classified = feed.classify_lines(lines).checkpoint()
-        store.write_parquet(feed.rejected_lines(classified), f"{self.root}/quarantine/{run}")
-
-        kept = feed.kept_line_events(classified).checkpoint()
-        decisions = L.decide_files(kept, files)
-
-        previous = self.file_log()
-        names = classified.select("file").distinct().unionByName(files.select("file")).distinct()
+        store.write_parquet(feed.rejected_lines(classified), f"{self.root}/quarantine/run={run}")
+        new = feed.kept_line_events(classified)
+        store.write_parquet(new, f"{self.root}/parsed/run={run}")
+        # Runs that stopped before their commit left parsed files behind, which do not count.
+        runs = spark.createDataFrame([(run,)], "run STRING")
         if previous is not None:
-            new_files = names.join(previous.select("file"), "file", "left_anti")
-            if new_files.limit(1).count() == 0:
-                return self.events()
+            runs = runs.union(self.commits().select("run"))
+        parsed = spark.read.schema(StructType([*new.schema.fields, StructField("run", StringType())]))
+        kept = parsed.parquet(f"{self.root}/parsed").join(runs, "run", "left_semi").drop("run")
+        decisions = L.decide_files(kept, files)
 
         accepted = L.accepted_events(kept, decisions)
         if previous is None:
@@ -104,10 +111,11 @@ class FeedStore:
             table = carried.select(*STORED_COLUMNS).unionByName(redone.select(*STORED_COLUMNS))
 
         store.write_events_table(table, f"{version}/events")
-        log = names.join(decisions.select("file", "accepted"), "file", "left").select(
-            "file",
-            F.coalesce(F.col("accepted"), F.lit(True)).alias("accepted"),
-            F.current_timestamp().alias("loaded_at"),
+        log = classified.select("file", F.current_timestamp().alias("loaded_at")).distinct()
+        if previous is not None:
+            log = log.unionByName(previous.select("file", "loaded_at"))
+        log = log.join(decisions.select("file", "accepted"), "file", "left").select(
+            "file", F.coalesce(F.col("accepted"), F.lit(True)).alias("accepted"), "loaded_at"
         )
         store.write_parquet(log, f"{version}/files")
         store.write_parquet(L.refused_file_violations(kept, decisions), f"{version}/violations")

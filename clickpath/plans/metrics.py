@@ -150,7 +150,9 @@ def device_policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
         (F.count_if(F.col("duration_micros") < 60_000_000) / F.count(F.lit(1))).alias("share_under_1_minute"),
     )
     med = median_columns(allp, {"median_minutes": "duration_minutes"}, by=["policy"], groups=len(POLICIES))
-    return counts.join(med, "policy", "left").select("policy", "sessions", "median_minutes", "share_under_1_minute")
+    policies = spark.createDataFrame([(p,) for p in POLICIES], "policy STRING")
+    found = policies.join(counts, "policy", "left").join(med, "policy", "left").fillna(0, ["sessions"])
+    return found.select("policy", "sessions", "median_minutes", "share_under_1_minute")
 
 
 def shared_events_order_metrics(spark: SparkSession, folder: str) -> DataFrame:

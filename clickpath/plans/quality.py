@@ -11,6 +11,7 @@ from clickpath.operators import purchases as P
 from clickpath.operators import quality as Q
 from clickpath.operators import sessions as S
 from clickpath.plans import tables
+from clickpath.plans.study import timeout_grid
 from clickpath.plans.metrics import SWEEP
 from clickpath.schema import TRACKER_EVENT
 from clickpath.sources import store
@@ -74,10 +75,12 @@ def approx_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     s = S.sweep_sessions(tables.clean(spark, folder), SWEEP)
-    return s.groupBy("timeout_minutes").agg(
+    found = s.groupBy("timeout_minutes").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.percentile_approx("duration_minutes", [0.5, 0.9, 0.99], ACCURACY).alias("_q"),
-    ).select("timeout_minutes", "sessions", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+    )
+    found = timeout_grid(spark).join(found, "timeout_minutes", "left").fillna(0, ["sessions"])
+    return found.select("timeout_minutes", "sessions", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,14 +32,15 @@ def duration_histogram(spark: SparkSession, folder: str, timeout_minutes: float
     return histogram(S.sessions(tables.clean(spark, folder), timeout_minutes), "duration_micros")
 
 
-def _timeout_grid(spark: SparkSession) -> DataFrame:
+def timeout_grid(spark: SparkSession) -> DataFrame:
+    """One row per timeout of the sweep."""
     return spark.createDataFrame([(t,) for t in SWEEP], "timeout_minutes INT")
 
 
 def sweep_histograms(events: DataFrame) -> DataFrame:
     """Duration histograms for every timeout of the sweep, from one pass over the events."""
     s = S.sweep_sessions(events, SWEEP)
-    return histogram(s, "duration_micros", groups=_timeout_grid(events.sparkSession))
+    return histogram(s, "duration_micros", groups=timeout_grid(events.sparkSession))
 
 
 def timeout_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,11 +67,13 @@ def timeout_study(spark: SparkSession, folder: str) -> DataFrame:
 def timeout_comparison(spark: SparkSession, folder: str) -> DataFrame:
     s = S.sweep_sessions(tables.clean(spark, folder), SWEEP)
     n = F.count(F.lit(1))
-    return s.groupBy("timeout_minutes").agg(
+    found = s.groupBy("timeout_minutes").agg(
         n.alias("sessions"),
         (F.count_if(F.col("duration_micros") < 60_000_000) / n).alias("share_under_1_minute"),
         (F.count_if(F.col("duration_micros") >= 30 * 60_000_000) / n).alias("share_30_minutes_or_more"),
     )
+    # Every timeout has a row, also when there is no session.
+    return timeout_grid(spark).join(found, "timeout_minutes", "left").fillna(0, ["sessions"])
 
 
 def timeout_stability_search(

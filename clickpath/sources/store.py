@@ -6,6 +6,7 @@ Paths are always passed in by the caller (normally a run folder under the shared
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def read_events_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SESSIONIZED_EVENT).parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A Parquet folder, or None if it does not exist yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def create_events_table(spark: SparkSession, name: str, location: str) -> None:
     """``CREATE TABLE IF NOT EXISTS`` for the events table at ``location``."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({EVENTS_TABLE_DDL}) USING parquet LOCATION '{location}'")

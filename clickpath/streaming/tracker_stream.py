@@ -17,6 +17,7 @@ after that point.  Such sessions are emitted once, in the batch that closes them
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,7 +175,9 @@ class TrackerStream:
         try:
             done = state.read_all(self.spark, self.root, "sessions", SESSIONS)
             return done.where(F.col("batch") < batch_id).select("customer_id", "session_id")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], "customer_id STRING, session_id INT")
 
     def _emit(self, sessions: DataFrame, batch_id: int, closed_only: bool) -> None:

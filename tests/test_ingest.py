@@ -134,3 +134,42 @@ def test_late_file_keeps_its_landed_place(spark):
     after = store.load(lines_ab, files_ab).collect()
     assert sorted((r["id"], r["session_id"]) for r in after) == [(1, 1), (2, 1)]
     assert [(r["file"], r["violation"], r["rows"]) for r in store.violations().collect()] == [("b.jsonl", "known_id", 1)]
+
+
+def _one_line_files(spark, names, shared=()):
+    """Made-up files of one event each, plus the ids in ``shared`` that a file also holds."""
+    rows = [(f, 1, _line(i, 7, "2026-03-02T10:00:00")) for i, f in enumerate(names)]
+    rows += [(f, 2 + k, _line(i, 7, "2026-03-02T10:00:00")) for k, (f, i) in enumerate(shared)]
+    return spark.createDataFrame(rows, FEED_LINE)
+
+
+def _manifest(spark, names):
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(f, t0 + dt.timedelta(hours=i), 1, 0, None) for i, f in enumerate(names)], FEED_FILE)
+
+
+def test_a_listed_file_is_loaded_once_its_lines_land(spark):
+    store, files = _store(spark), _manifest(spark, ["a", "b"])
+    lines = _one_line_files(spark, ["a", "b"])
+    assert [r["id"] for r in store.load(lines.where("file = 'a'"), files).collect()] == [0]
+    first = {r["file"]: r["loaded_at"] for r in store.file_log().collect()}
+    assert sorted(r["id"] for r in store.load(lines, files).collect()) == [0, 1]
+    assert {r["file"]: r["loaded_at"] for r in store.file_log().collect()}["a"] == first["a"]
+
+
+def test_a_chain_of_overlapping_files_settles(spark):
+    """Each file shares an id with the next, so every second one is refused."""
+    names = [f"f{i:02d}" for i in range(8)]
+    lines = _one_line_files(spark, names, [(names[i], i + 1) for i in range(7)])
+    store = _store(spark)
+    store.load(lines, _manifest(spark, names))
+    assert [r["accepted"] for r in store.file_log().orderBy("file").collect()] == [i % 2 == 0 for i in range(8)]
+
+
+def test_an_unchanged_rerun_writes_nothing(spark):
+    store, files, lines = _store(spark), _manifest(spark, ["a"]), _one_line_files(spark, ["a"])
+    store.load(lines, files)
+    written = lambda: sorted(os.path.join(d, f) for d, _, fs in os.walk(store.root.removeprefix("file:")) for f in fs)
+    before = written()
+    store.load(lines, files)
+    assert before and written() == before
