@@ -9,12 +9,15 @@ instead
    rare case that the approximation misses,
 2. counts the values below the bracket, and
 3. counts the values inside the bracket (about ``8 n / accuracy`` of them) per distinct
-   value and runs a cumulative count over those distinct values to read the exact middle
-   values; repeats of one value never reach a sort as rows.
+   value, finds the cells of an even grid over the bracket that hold the middle ranks, and
+   runs a cumulative count over the distinct values of those cells alone to read the exact
+   middle values.  Repeats of one value never reach a sort as rows, and the sort stays
+   small when the bracket grows with the data.
 
 The median interpolates: an even count takes the mean of the two middle values.  All
-three steps are aggregations or joins keyed by the group columns, so the work is spread
-over the cluster; a global median joins back a one-row aggregate.
+three steps are aggregations or joins.  Joins on the group columns also carry a salt, so a
+group that holds a third of all values is spread over the cluster; a global median joins
+back a one-row aggregate.
 """
 
 from __future__ import annotations
@@ -25,8 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-# Largest statically known group count whose bracket tables are broadcast.
-MAX_BROADCAST_GROUPS = 10_000
+# Parts that each group's values are dealt into for joins with the group's bracket.
+SALTS = 64
+# Cells of the grid over a bracket.
+CELLS = 1_024
 
 
 def exact_median(
@@ -51,14 +56,21 @@ def exact_median(
     by = list(by)
     if not by:
         fixed_groups = 1
-    side = F.broadcast if fixed_groups is not None and fixed_groups <= MAX_BROADCAST_GROUPS else (lambda d: d)
     keys = by if by else ["_all"]
     base = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v"))
     if not by:
         base = base.withColumn("_all", F.lit(0))
     # The values are read three times (bracket, check, slice).  Materializing them once,
     # narrow, keeps the upstream plan from running once per read, and cuts its lineage.
-    base = base.where(F.col("_v").isNotNull()).checkpoint()
+    base = base.where(F.col("_v").isNotNull())
+    base = base.withColumn("_salt", F.monotonically_increasing_id() % SALTS).checkpoint()
+
+    def with_group(groups: DataFrame) -> DataFrame:
+        """The values, each with its group's row of ``groups``."""
+        if fixed_groups is not None:
+            return base.join(F.broadcast(groups), keys)
+        dealt = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+        return base.join(dealt, [*keys, "_salt"])
 
     margin = 4.0 / accuracy
     lo_p, hi_p = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
@@ -78,7 +90,7 @@ def exact_median(
         F.floor(F.col("_n") / 2).cast("long").alias("_k2"),
     ).checkpoint()
 
-    marked = base.join(side(stats), keys)
+    marked = with_group(stats)
     # Verify the bracket: it must hold ranks k1 and k2 (0-based).  Otherwise widen it.
     checks = marked.groupBy(*keys).agg(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below_lo"),
@@ -92,27 +104,32 @@ def exact_median(
         F.when(F.col("_below_lo") <= F.col("_k1"), F.col("_below_lo")).otherwise(F.lit(0)).alias("_skip"),
         F.when(F.col("_upto_hi") > F.col("_k2"), F.col("_hi")).otherwise(F.col("_max")).alias("_bhi"),
     ).checkpoint()
-    inside = base.join(side(fixed), keys).where(
+    inside = with_group(fixed).where(
         (F.col("_v") >= F.col("_blo")) & (F.col("_v") <= F.col("_bhi"))
     )
     # Rank distinct values, not rows: rows are first counted per (group, value), which
     # Spark combines map-side, so a median on a much repeated value (zero-length sessions,
     # small visit counts) never sorts those repeats in one task.
-    counted = inside.groupBy(*keys, "_v").agg(
-        F.count("*").alias("_c"),
-        F.max("_skip").alias("_skip"),
-        F.max("_k1").alias("_k1"),
-        F.max("_k2").alias("_k2"),
-    )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # 0-based ranks [_from, _to) held by each distinct value.
-    ranked = counted.withColumn("_to", F.col("_skip") + F.sum("_c").over(w)).withColumn(
-        "_from", F.col("_to") - F.col("_c")
+    place = (F.col("_v") - F.col("_blo")) / F.nullif(F.col("_bhi") - F.col("_blo"), F.lit(0.0))
+    ranks = [F.max(c).alias(c) for c in ("_skip", "_k1", "_k2")]
+    counted = (
+        inside.withColumn("_cell", F.floor(F.coalesce(place, F.lit(0.0)) * CELLS))
+        .groupBy(*keys, "_cell", "_v")
+        .agg(F.count("*").alias("_c"), *ranks)
     )
 
+    def from_to(df: DataFrame, count: str, start: str, order: str, *within: str) -> DataFrame:
+        """Add the 0-based ranks ``[_from, _to)`` that each row holds, counted on from ``start``."""
+        w = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn("_to", F.col(start) + F.sum(count).over(w)).withColumn("_from", F.col("_to") - F.col(count))
+
     def holds(k: str):
         return (F.col("_from") <= F.col(k)) & (F.col(k) < F.col("_to"))
 
+    cells = from_to(counted.groupBy(*keys, "_cell").agg(F.sum("_c").alias("_n"), *ranks), "_n", "_skip", "_cell", *keys)
+    middle = cells.where(holds("_k1") | holds("_k2")).select(*keys, "_cell", F.col("_from").alias("_start"))
+    middle = middle if fixed_groups is None else F.broadcast(middle)  # two cells per group at most
+    ranked = from_to(counted.join(middle, [*keys, "_cell"]), "_c", "_start", "_v", *keys, "_cell")
     picked = ranked.groupBy(*keys).agg(
         F.max(F.when(holds("_k1"), F.col("_v"))).alias("_a"),
         F.max(F.when(holds("_k2"), F.col("_v"))).alias("_b"),

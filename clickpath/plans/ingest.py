@@ -34,6 +34,7 @@ from clickpath.operators.sessions import sessionize
 from clickpath.plans import tables
 from clickpath.schema import CLEAN_COLUMNS, SESSIONIZED_EVENT, STORED_COLUMNS
 from clickpath.sources import store
+from clickpath.sources.tracker import read_jsonl_files
 
 COMMITS_SCHEMA = "run STRING, version STRING, committed_at TIMESTAMP"
 
@@ -164,6 +165,32 @@ def landing_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return feed.landing_check(tables.feed_lines(spark, folder), tables.feed_files(spark, folder))
 
 
+RAW_EVENT_COLUMNS = (
+    "file STRING, id BIGINT, type STRING, user_agent STRING, ip STRING, customer_id STRING, "
+    "timestamp_text STRING, query STRING, page STRING, referrer STRING, product BIGINT, position BIGINT"
+)
+
+
+def rebuild_raw_event_table(
+    spark: SparkSession, path: str, name: str = "raw_tracker_events", loads: int = 4
+) -> DataFrame:
+    """Drop and refill the catalog table ``name`` with every event of the JSON Lines files in ``path``.
+
+    The files are appended in ``loads`` parts, dealt by a hash of their name; rejected lines go to a
+    quarantine folder beside the table.  The table's files lie in a fresh folder, so dropping an
+    earlier table of that name leaves that table's files alone.
+    """
+    out = run_dir(spark, name)
+    store.drop_table(spark, name)
+    store.create_table(spark, name, f"{out}/events", RAW_EVENT_COLUMNS)
+    for part in range(loads):
+        lines = read_jsonl_files(spark, path).where(F.pmod(F.xxhash64("file"), F.lit(loads)) == part)
+        classified = feed.classify_lines(lines).checkpoint()
+        store.append_to_table(feed.parsed_lines(classified), name)
+        store.write_parquet(feed.rejected_lines(classified), f"{out}/quarantine/load={part}")
+    return spark.table(name)
+
+
 def _loaded_store(spark: SparkSession, folder: str, job: str) -> FeedStore:
     fs = FeedStore(spark, run_dir(spark, job))
     fs.load(tables.feed_lines(spark, folder), tables.feed_files(spark, folder))

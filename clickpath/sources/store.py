@@ -44,9 +44,14 @@ def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def create_events_table(spark: SparkSession, name: str, location: str) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` for the events table at ``location``."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({EVENTS_TABLE_DDL}) USING parquet LOCATION '{location}'")
+def create_table(spark: SparkSession, name: str, location: str, columns: str = EVENTS_TABLE_DDL) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` at ``location``, by default with the sessionized events' columns."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+
+
+def append_to_table(df: DataFrame, name: str) -> None:
+    """Add rows to a named table, matching columns by name."""
+    df.select(*df.sparkSession.table(name).columns).write.mode("append").insertInto(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -27,25 +27,14 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_FILE).parquet(path)
 
 
-def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Landed ``.jsonl`` files from storage as ``file, line_no, value`` rows.
+def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON Lines files as ``file, line_no, value`` rows, large files split over tasks.
 
-    Each file is read whole and split on newlines so that line numbers are exact and
-    nothing but the lines' own text is kept; a file is one task, so files should stay
-    within a few hundred megabytes (landing files are far smaller).
+    ``path`` holds a folder ``file=<name>`` per landed file.  A line ends at a line feed only.
+    Line numbers are null, since a split does not know how many lines come before it.
     """
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.jsonl").load(path)
-    lines = raw.select(
-        F.col("path").alias("file"),
-        F.posexplode(F.split(F.decode(F.col("content"), "UTF-8"), "\n")).alias("pos", "value"),
-        F.size(F.split(F.decode(F.col("content"), "UTF-8"), "\n")).alias("_parts"),
-        F.decode(F.col("content"), "UTF-8").endswith("\n").alias("_trailing"),
-    )
-    # A final newline ends the last line; it does not start an empty one.
-    lines = lines.where(~(F.col("_trailing") & (F.col("pos") == F.col("_parts") - 1)))
-    return lines.select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "value"
-    )
+    lines = spark.read.schema("value STRING, file STRING").option("lineSep", "\n").text(path)
+    return lines.select("file", F.lit(None).cast("long").alias("line_no"), "value")
 
 
 def read_shared_clickstream(spark: SparkSession, path: str) -> DataFrame:

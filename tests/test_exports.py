@@ -9,7 +9,8 @@ from clickpath.config import shared_dir
 from clickpath.operators import feed
 from clickpath.operators.mixture import fit_two_normals
 from clickpath.plans import exports, metrics, quality, study
-from clickpath.schema import FEED_LINE, TRACKER_EVENT
+from clickpath.schema import FEED_LINE, SESSIONIZED_EVENT, TRACKER_EVENT
+from clickpath.sources import store
 
 
 def test_csv_keeps_line_breaks_and_nul_characters(spark):
@@ -44,3 +45,14 @@ def test_mixture_finds_a_narrow_part():
     x, n = np.unique(np.round(x, 3), return_counts=True)
     w1, m1, s1, w2, m2, s2 = fit_two_normals(x, n.astype(float))
     assert min(s1, s2) < 0.02 and min(abs(m1 - np.log10(60)), abs(m2 - np.log10(60))) < 0.01
+
+
+def test_tables_are_created_once_appended_to_and_dropped(spark):
+    location = f"{shared_dir(spark)}/clickpath-tests/{uuid.uuid4().hex}"
+    event = spark.createDataFrame([(1, "page_view", None, "7", None, None, None, None, None, 1)], SESSIONIZED_EVENT)
+    for _ in range(2):
+        store.create_table(spark, "created_events", location)
+        store.append_to_table(event, "created_events")
+    assert spark.table("created_events").count() == 2
+    store.drop_table(spark, "created_events")
+    assert not spark.catalog.tableExists("created_events")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from clickpath.functions.quantiles import median_columns
+from clickpath.functions.quantiles import exact_median, median_columns
 from clickpath.plans import metrics, study
 
 
@@ -27,3 +27,14 @@ def test_a_global_median_broadcasts_its_brackets_and_ranks_distinct_values(spark
     plan = _plan(median_columns(df, {"ma": "a", "mb": "b"}))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "row_number" not in plan
+
+
+def test_a_hot_group_is_dealt_out_for_its_median(spark):
+    """Without a bound on the groups, no join with a group's bracket is keyed by the group alone."""
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS g", "double(id * id % 7919) AS v")
+    got = exact_median(rows, "v", by=["g"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan or "_cell" in plan
+    assert {r["g"]: r["median"] for r in got.collect()} == {
+        r["g"]: r["m"] for r in rows.groupBy("g").agg(F.median("v").alias("m")).collect()
+    }
