@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.config import shared_dir
+from clickpath.config import run_dir, shared_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +32,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return df.checkpoint()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder as a compressed table, for results that several steps read."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

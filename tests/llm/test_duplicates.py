@@ -100,8 +100,17 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 200: 200}
 
 
-def test_repeated_passages(spark):
-    texts, seen, expected = odd_texts(), set(), {}
+def passages_in_new_contexts():
+    """Made-up texts that share passages of many lengths, in changing surroundings."""
+    rnd = random.Random(5)
+    letters = lambda n: "".join(rnd.choices("abcd ", k=n))
+    shared = [letters(n) for n in (90, 99, 100, 101, 130, 180, 400)]
+    return [letters(rnd.randint(0, 90)).join(rnd.sample(shared, 4)) for _ in range(60)]
+
+
+@pytest.mark.parametrize("crowd", [1000, 2])
+def test_repeated_passages(spark, crowd):
+    texts, seen, expected = odd_texts() + passages_in_new_contexts(), set(), {}
     for i, t in enumerate(texts):
         data = (t or "").encode()
         gone = np.zeros(len(data) + 1, bool)
@@ -110,7 +119,7 @@ def test_repeated_passages(spark):
             seen.add(data[p : p + 100])
         kept = bytes(np.frombuffer(data, np.uint8)[~gone[:-1]])
         expected[i] = (len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), kept)
-    got = repeated_passages.remove_repeated(table(spark, texts)).collect()
+    got = repeated_passages.remove_repeated(table(spark, texts), crowd=crowd).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
     assert repeated_passages.remove_repeated(table(spark, [])).count() == 0
 
