@@ -42,6 +42,12 @@ def epoch_micros(ts: Column) -> Column:
     return micros_between(_epoch(), ts)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The zoneless timestamp so many microseconds after 1970-01-01 00:00:00."""
+    seconds = (micros.cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def micros_to_minutes(micros: Column) -> Column:
     """Exact microseconds to fractional minutes (DOUBLE)."""
     return micros.cast("double") / F.lit(float(MICROS_PER_MINUTE))

@@ -62,16 +62,19 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, out, SESSIONIZED_EVENT)
 
 
-def partitioned_event_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessionized events in a Parquet folder partitioned by event date.
+def write_by_date(events: DataFrame, path: str) -> None:
+    """Replace the folder ``path`` by ``events``, partitioned by ``event_date``.
 
-    The folder is written with ``overwrite``, so a rerun replaces its content; the job
-    writes it twice to show that, and reads it back.
+    Rows are dealt out by date first, with large dates split, so that a date gets few files.
     """
+    dated = events.withColumn("event_date", F.to_date("timestamp")).hint("rebalance", "event_date")
+    dated.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
+def partitioned_event_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessionized events in a Parquet folder partitioned by event date, read back."""
     out = run_dir(spark, "partitioned_event_export")
-    events = sessionize(tables.clean(spark, folder)).withColumn("event_date", F.to_date("timestamp"))
-    for _ in range(2):
-        events.write.mode("overwrite").partitionBy("event_date").parquet(out)
+    write_by_date(sessionize(tables.clean(spark, folder)), out)
     schema = StructType(SESSIONIZED_EVENT.fields + [StructField("event_date", DateType())])
     return spark.read.schema(schema).option("basePath", out).parquet(out)
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpath.operators import feed
 from clickpath.operators.loading import load_order
 from clickpath.schema import FEED_LINE
-from clickpath.streaming import state
+from clickpath.sources import store
 
 KEPT = T.StructType(
     [
@@ -46,8 +46,9 @@ class FeedStream:
         self.root = root.rstrip("/")
         self.manifest = manifest.select("file", "landed_at")
 
-    def start(self, source: str, files_per_batch: int = 1) -> StreamingQuery:
-        stream = self.spark.readStream.schema(FEED_LINE).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    def start(self, source: str) -> StreamingQuery:
+        """Process every Parquet file of lines under ``source`` not yet processed."""
+        stream = self.spark.readStream.schema(FEED_LINE).parquet(source)
         return (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.root}/checkpoint")
@@ -58,26 +59,27 @@ class FeedStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         classified = feed.classify_lines(batch).persist()
         try:
-            state.write_state(feed.rejected_lines(classified), self.root, "quarantine", batch_id)
+            self._write(feed.rejected_lines(classified), "quarantine", batch_id)
             kept = feed.kept_line_events(classified).join(self.manifest, "file", "left")
             kept = kept.withColumn("_rank", F.struct(load_order(kept).alias("o"), F.col("line_no").alias("l")))
             first = kept.groupBy("id").agg(F.min("_rank").alias("_rank"))
             winners = kept.join(first, ["id", "_rank"], "left_semi")
-            earlier = self._kept_ids_before(batch_id)
-            fresh = winners.join(earlier, "id", "left_anti").select(*KEPT.fieldNames())
-            state.write_state(fresh, self.root, "events", batch_id)
+            earlier = self._kept_before(batch_id)
+            fresh = winners if earlier is None else winners.join(earlier.select("id"), "id", "left_anti")
+            self._write(fresh.select(*KEPT.fieldNames()), "events", batch_id)
         finally:
             classified.unpersist()
 
-    def _kept_ids_before(self, batch_id: int) -> DataFrame:
-        done = [b for b in state.finished_batches(self.spark, self.root, "events") if b < batch_id]
-        if not done:
-            return self.spark.createDataFrame([], "id BIGINT")
-        paths = [state.batch_path(self.root, "events", b) for b in done]
-        return self.spark.read.schema(KEPT).parquet(*paths).select("id")
+    def _kept_before(self, batch_id: int) -> DataFrame | None:
+        schema = T.StructType([*KEPT.fields, T.StructField("batch", T.LongType())])
+        kept = store.read_if_written(self.spark, f"{self.root}/events", schema)
+        return None if kept is None else kept.where(F.col("batch") < batch_id)
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        store.write_parquet(df, f"{self.root}/{name}/batch={batch_id}", "overwrite")
 
     def events(self) -> DataFrame:
-        return state.read_all(self.spark, self.root, "events", KEPT).drop("batch")
+        return self.spark.read.parquet(f"{self.root}/events").drop("batch")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.option("basePath", f"{self.root}/quarantine").parquet(f"{self.root}/quarantine/batch=*")
+        return self.spark.read.parquet(f"{self.root}/quarantine")

@@ -1,27 +1,27 @@
 """Streaming sessions, order metrics and gap histogram over arriving tracker events.
 
-The stream reads delivered tracker events (in arrival order) with a declared schema.
-Each micro-batch cleans its rows and diverts *late* events -- those arriving more than
-the lateness bound after their event time, read as UTC -- to a side output; they join
-no session.  On-time events are folded into the state, which is the per
-``(customer, time bucket)`` aggregate the batch sessionizer uses.  Buckets merge by
-minimum, maximum and sum, so the state after any sequence of batches equals the
-aggregate of all on-time events so far, and the sessions, metrics and histogram computed
-from it equal the batch results over the same events.
-
-A session can no longer grow once its end plus the timeout lies before the arrival
-high-water mark minus the lateness bound, because every later on-time event is at or
-after that point.  Such sessions are emitted once, in the batch that closes them;
-``finish`` emits the rest when the input ends.
+The stream reads delivered tracker events, in arrival order, with a declared schema.  *Late*
+events -- those arriving more than the lateness bound after their event time, read as UTC -- go
+to a side output and join no session.  On-time events are combined per customer and time bucket
+inside each task and then meet the customer's state, which Spark keeps in its own state store.
+
+The watermark trails the latest arrival by the lateness bound, so every later on-time event lies
+at or after it.  What lies before it is final: a session whose end plus the timeout has been
+passed is emitted once and leaves the state, and so do the gaps of a passed bucket.  The state
+therefore holds a customer's open sessions, not their history, and the result after the end of
+input equals the batch result over the same on-time events.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpath.config import (
     DEFAULT_TIMEOUT_MINUTES,
@@ -30,65 +30,104 @@ from clickpath.config import (
     PURCHASE_EVENT,
 )
 from clickpath.functions.bins import histogram
-from clickpath.functions.timecols import epoch_micros, minutes_to_micros
+from clickpath.functions.timecols import epoch_micros, from_epoch_micros, micros_to_minutes, minutes_to_micros
 from clickpath.operators import purchases as P
 from clickpath.operators.clean import clean_events
-from clickpath.operators.sessions import number_buckets, purchase_measures, summarize, timeout_width
-from clickpath.operators.timeline import bucket_table, with_previous_end
+from clickpath.operators.timeline import bucket_start
 from clickpath.schema import TRACKER_EVENT
-from clickpath.streaming import state
-
-SESSION_BUCKETS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("bucket", T.LongType()),
-        T.StructField("b_start", T.TimestampNTZType()),
-        T.StructField("b_end", T.TimestampNTZType()),
-        T.StructField("b_events", T.LongType()),
-        T.StructField("purchase_time", T.TimestampNTZType()),
-        T.StructField("purchase_count", T.LongType()),
-    ]
-)
-GAP_BUCKETS = T.StructType(SESSION_BUCKETS.fields[:5])
-PROGRESS = T.StructType([T.StructField("high_water", T.TimestampType())])
-SESSIONS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("session_id", T.IntegerType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("session_end", T.TimestampNTZType()),
-        T.StructField("duration_minutes", T.DoubleType()),
-        T.StructField("event_count", T.LongType()),
-    ]
-)
-METRICS = T.StructType(
-    [T.StructField(n, T.DoubleType()) for n in P.METRIC_NAMES]
-)
-HISTOGRAM = T.StructType(
-    [
-        T.StructField("bin", T.IntegerType()),
-        T.StructField("lower_minutes", T.DoubleType()),
-        T.StructField("upper_minutes", T.DoubleType()),
-        T.StructField("frequency", T.LongType()),
-    ]
-)
-
-FINAL_BATCH = 99_999_999
-
 
-def _merge(prev: DataFrame, new: DataFrame, with_purchases: bool) -> DataFrame:
-    aggs = [F.min("b_start").alias("b_start"), F.max("b_end").alias("b_end"), F.sum("b_events").alias("b_events")]
-    if with_purchases:
-        aggs += [F.min("purchase_time").alias("purchase_time"), F.sum("purchase_count").alias("purchase_count")]
-    return prev.unionByName(new).groupBy("customer_id", "bucket").agg(*aggs)
+# Spans of a customer's events; times are epoch microseconds.
+SPAN = "customer_id STRING, bucket BIGINT, start BIGINT, end BIGINT, events BIGINT, purchase BIGINT, purchases BIGINT"
+MERGES = {"start": "min", "end": "max", "events": "sum", "purchase": "min", "purchases": "sum"}
+ARRIVAL = {"received_at": "max"}
+SESSION = "customer_id STRING, session_id INT, start BIGINT, end BIGINT, events BIGINT, purchase BIGINT, purchases BIGINT"
+GAP = "gap BIGINT, weight BIGINT"
+# The number of sessions closed so far (or the end of the latest passed bucket), and the open spans.
+STATE = "passed BIGINT, open ARRAY<ARRAY<BIGINT>>"
+# The latest year that pandas can hold as a time.
+END_OF_INPUT = "2262-01-01 00:00:00"
+LAST_EVENT = '{"customer-id": 0, "ip": "", "timestamp": "2262-04-01T00:00:00"}'
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One span per customer and bucket of each batch, so that a busy customer sends few rows."""
+    keys, merges = ["customer_id", "bucket"], MERGES | ARRIVAL
+    for batch in batches:
+        spans = pa.Table.from_batches([batch]).group_by(keys).aggregate(list(merges.items()))
+        spans = spans.select([*keys, *(f"{c}_{how}" for c, how in merges.items())])
+        yield from spans.rename_columns([*keys, *merges]).to_batches()
+
+
+def _merge(spans: list[list], joins: Callable[[list, list], bool]) -> list[list]:
+    """Spans in time order, with those that ``joins`` accepts made one."""
+    merged: list[list] = []
+    for span in sorted(spans, key=lambda s: s[1]):
+        if merged and joins(merged[-1], span):
+            last = merged[-1]
+            bought = [p for p in (last[4], span[4]) if p is not None]
+            merged[-1] = [last[0], last[1], max(last[2], span[2]), last[3] + span[3], min(bought, default=None), last[5] + span[5]]
+        else:
+            merged.append(span)
+    return merged
+
+
+def _arrived(frames: Iterator[pd.DataFrame], state: GroupState) -> tuple[int | None, list[list]]:
+    """The state's first value and all spans of a customer, open and new."""
+    passed, spans = state.get if state.exists else (None, [])
+    spans = [list(s) for s in spans]
+    for frame in [] if state.hasTimedOut else frames:
+        for row in frame.astype(object).itertuples(index=False):
+            spans.append([None if pd.isna(v) else int(v) for v in row[1:-1]])
+    return passed, spans
+
+
+def _keep(state: GroupState, passed: int | None, spans: list[list], final_after: int | None) -> None:
+    state.update((passed, spans))
+    if final_after is not None:
+        state.setTimeoutTimestamp(max(final_after // 1000, state.getCurrentWatermarkMs()) + 1)
+
+
+def _close_sessions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, timeout: int) -> Iterator[pd.DataFrame]:
+    """The sessions of a customer that no later event can join."""
+    passed, spans = _arrived(frames, state)
+    sessions, number = _merge(spans, lambda a, b: b[1] - a[2] <= timeout), passed or 0
+    watermark = state.getCurrentWatermarkMs() * 1000
+    closed = 0
+    while closed < len(sessions) and sessions[closed][2] + timeout < watermark:
+        closed += 1
+    rows = [(*key, number + i + 1, *s[1:]) for i, s in enumerate(sessions[:closed])]
+    still = sessions[closed:]
+    _keep(state, number + closed, still, still[0][2] + timeout if still else None)
+    if rows:
+        yield pd.DataFrame(rows, columns=["customer_id", "session_id", *MERGES]).astype({"purchase": "Int64"})
+
+
+def _pass_gaps(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, width: int) -> Iterator[pd.DataFrame]:
+    """The gaps in and before each bucket of a customer that no later event can fall into."""
+    end, spans = _arrived(frames, state)
+    buckets = _merge(spans, lambda a, b: a[0] == b[0])
+    watermark = state.getCurrentWatermarkMs() * 1000
+    rows = []
+    while buckets and buckets[0][0] + width < watermark:
+        bucket = buckets.pop(0)
+        if end is not None:
+            rows.append((bucket[1] - end, 1))
+        if bucket[3] > 1:
+            rows.append((0, bucket[3] - 1))
+        end = bucket[2]
+    _keep(state, end, buckets, buckets[0][0] + width if buckets else None)
+    if rows:
+        yield pd.DataFrame(rows, columns=["gap", "weight"])
 
 
 class TrackerStream:
     """Sessions, order metrics and the gap histogram maintained over a stream of events.
 
-    ``root`` holds the stream's checkpoint and every output, each under
-    ``<name>/batch=<id>``: ``late`` (side output), ``sessions`` (closed sessions),
-    ``metrics`` and ``gap_histogram`` (the current result after each batch).
+    ``root`` holds the checkpoints and every output, each under ``<name>/batch=<id>``, which a
+    batch replayed after a restart overwrites: ``late`` (side output), ``sessions`` (closed
+    sessions), ``metrics`` (the two medians after each batch) and ``gaps`` (each batch's share of
+    the histogram).  Exact medians need every value, so ``metrics`` reads the closed sessions
+    again after each batch; the other outputs cost only what arrives and what is open.
     """
 
     def __init__(
@@ -98,112 +137,114 @@ class TrackerStream:
         timeout_minutes: float = DEFAULT_TIMEOUT_MINUTES,
         lateness_minutes: float = LATENESS_BOUND_MINUTES,
         purchase_event: str = PURCHASE_EVENT,
-        outputs: tuple[str, ...] = ("sessions", "metrics", "gaps"),
+        outputs: tuple[str, ...] = ("late", "sessions", "metrics", "gaps"),
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.timeout = timeout_minutes
+        self.timeout = minutes_to_micros(timeout_minutes)
         self.lateness = lateness_minutes
         self.purchase_event = purchase_event
         self.outputs = outputs
-        self.width = timeout_width([timeout_minutes])
 
-    def start(self, source: str, files_per_batch: int = 1) -> StreamingQuery:
+    def run(self, source: str) -> None:
         """Process every Parquet file of tracker events under ``source`` not yet processed."""
-        stream = (
-            self.spark.readStream.schema(TRACKER_EVENT)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source)
+        raw = self.spark.readStream.schema(TRACKER_EVENT).parquet(source)
+        cleaned = clean_events(raw, keep=("received_at",))
+        late = F.unix_micros("received_at") - epoch_micros(F.col("timestamp")) > minutes_to_micros(self.lateness)
+        on_time = cleaned.where(~late)
+        queries = []
+        if "late" in self.outputs:
+            queries.append(self._start(cleaned.where(late), "late", self._write("late")))
+        if "sessions" in self.outputs or "metrics" in self.outputs:
+            closed = self._by_customer(on_time, self.timeout, partial(_close_sessions, timeout=self.timeout), SESSION)
+            queries.append(self._start(closed, "sessions", self._write_sessions))
+        if "gaps" in self.outputs:
+            width = HISTOGRAM_BIN_MICROS
+            gaps = self._by_customer(on_time, width, partial(_pass_gaps, width=width), GAP)
+            queries.append(self._start(gaps, "gaps", self._write_gaps))
+        for query in queries:
+            query.awaitTermination()
+
+    def finish(self, source: str) -> None:
+        """End the input: one last event, later than any other, moves the watermark past all open sessions.
+
+        It lies after the watermark itself, so that it never becomes part of a result.
+        """
+        last = self.spark.range(1).select(
+            F.lit(0).cast("long").alias("id"),
+            F.lit("end_of_input").alias("type"),
+            F.from_json(F.lit(LAST_EVENT), TRACKER_EVENT["event"].dataType).alias("event"),
+            F.lit(END_OF_INPUT).cast("timestamp").alias("received_at"),
         )
-        return (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
+        last.write.mode("append").parquet(source)
+        self.run(source)
+
+    def _by_customer(self, events: DataFrame, width: int, function: Callable, schema: str) -> DataFrame:
+        time, bought = epoch_micros(F.col("timestamp")), F.col("event_type") == self.purchase_event
+        spans = events.select(
+            "customer_id",
+            bucket_start(F.col("timestamp"), width).alias("bucket"),
+            time.alias("start"),
+            time.alias("end"),
+            F.lit(1).cast("long").alias("events"),
+            F.when(bought, time).alias("purchase"),
+            F.coalesce(bought, F.lit(False)).cast("long").alias("purchases"),
+            "received_at",
+        ).mapInArrow(_combine, f"{SPAN}, received_at TIMESTAMP")
+        spans = spans.withWatermark("received_at", f"{round(self.lateness * 60_000)} milliseconds")
+        return spans.groupBy("customer_id").applyInPandasWithState(
+            function, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
 
-    # -- one micro-batch -------------------------------------------------------------
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, root = self.spark, self.root
-        cleaned = clean_events(batch, keep=("received_at",))
-        delay = F.unix_micros(F.col("received_at")) - epoch_micros(F.col("timestamp"))
-        bound = F.lit(minutes_to_micros(self.lateness))
-        state.write_state(cleaned.where(delay > bound), root, "late", batch_id)
-        on_time = cleaned.where(delay <= bound).drop("received_at")
-
-        prev_hw = state.read_state(spark, root, "progress", batch_id, PROGRESS)
-        hw = prev_hw.unionByName(batch.select(F.col("received_at").alias("high_water"))).agg(
-            F.max("high_water").alias("high_water")
+    def _start(self, stream: DataFrame, name: str, sink: Callable[[DataFrame, int], None]):
+        writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{self.root}/checkpoints/{name}")
+        return writer.trigger(availableNow=True).start()
+
+    def _write(self, name: str) -> Callable[[DataFrame, int], None]:
+        return lambda df, batch_id: df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
+
+    def _write_sessions(self, closed: DataFrame, batch_id: int) -> None:
+        self._write("sessions")(closed, batch_id)
+        if "metrics" in self.outputs:
+            sessions = self._closed().where(F.col("batch") <= batch_id)
+            buyers = P.with_first_purchase(sessions).where(F.col("first_purchase_time").isNotNull())
+            self._write("metrics")(P.order_metrics_from_sessions(buyers), batch_id)
+
+    def _write_gaps(self, gaps: DataFrame, batch_id: int) -> None:
+        self._write("gaps")(histogram(gaps, "gap", weight=F.col("weight")), batch_id)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def _closed(self) -> DataFrame:
+        duration = F.col("end") - F.col("start")
+        return self._read("sessions").select(
+            "customer_id",
+            "session_id",
+            from_epoch_micros(F.col("start")).alias("session_start"),
+            from_epoch_micros(F.col("end")).alias("session_end"),
+            duration.alias("duration_micros"),
+            micros_to_minutes(duration).alias("duration_minutes"),
+            F.col("events").alias("event_count"),
+            from_epoch_micros(F.col("purchase")).alias("purchase_time"),
+            F.col("purchases").alias("purchase_count"),
+            "batch",
         )
-        state.write_state(hw, root, "progress", batch_id)
 
-        if "sessions" in self.outputs or "metrics" in self.outputs:
-            prev = state.read_state(spark, root, "buckets", batch_id, SESSION_BUCKETS)
-            new = bucket_table(on_time, self.width, aggs=[m.bucket for m in purchase_measures(self.purchase_event)])
-            merged = _merge(prev, new.select(*SESSION_BUCKETS.fieldNames()), True)
-            state.write_state(merged, root, "buckets", batch_id)
-            sessions = self._sessions(state.read_state(spark, root, "buckets", batch_id + 1, SESSION_BUCKETS))
-            if "sessions" in self.outputs:
-                self._emit(sessions, batch_id, closed_only=True)
-            if "metrics" in self.outputs:
-                state.write_state(self._metrics(sessions), root, "metrics", batch_id)
-        if "gaps" in self.outputs:
-            prev = state.read_state(spark, root, "gap_buckets", batch_id, GAP_BUCKETS)
-            new = bucket_table(on_time.select("customer_id", "timestamp"), HISTOGRAM_BIN_MICROS)
-            merged = _merge(prev, new.select(*GAP_BUCKETS.fieldNames()), False)
-            state.write_state(merged, root, "gap_buckets", batch_id)
-            buckets = state.read_state(spark, root, "gap_buckets", batch_id + 1, GAP_BUCKETS)
-            state.write_state(self._gap_histogram(buckets), root, "gap_histogram", batch_id)
-
-    def _sessions(self, buckets: DataFrame) -> DataFrame:
-        numbered = number_buckets(buckets, [self.timeout], ["session_id"])
-        return summarize(numbered, ["customer_id"], "session_id", purchase_measures(self.purchase_event))
-
-    def _metrics(self, sessions: DataFrame) -> DataFrame:
-        buyers = P.with_first_purchase(sessions).where(F.col("first_purchase_time").isNotNull())
-        return P.order_metrics_from_sessions(buyers)
-
-    def _gap_histogram(self, buckets: DataFrame) -> DataFrame:
-        b = with_previous_end(buckets)
-        boundary = b.where(F.col("b_gap").isNotNull()).select(F.col("b_gap").alias("m"), F.lit(1).alias("w"))
-        inner = b.where(F.col("b_events") > 1).select(
-            F.lit(0).cast("long").alias("m"), (F.col("b_events") - 1).alias("w")
+    def sessions(self) -> DataFrame:
+        """Every session closed so far."""
+        return self._closed().select(
+            "customer_id", "session_id", "session_start", "session_end", "duration_minutes", "event_count"
         )
-        return histogram(boundary.unionByName(inner), "m", weight=F.col("w"))
-
-    def _emitted_before(self, batch_id: int) -> DataFrame:
-        try:
-            done = state.read_all(self.spark, self.root, "sessions", SESSIONS)
-            return done.where(F.col("batch") < batch_id).select("customer_id", "session_id")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], "customer_id STRING, session_id INT")
-
-    def _emit(self, sessions: DataFrame, batch_id: int, closed_only: bool) -> None:
-        out = sessions
-        if closed_only:
-            progress = state.read_state(self.spark, self.root, "progress", batch_id + 1, PROGRESS)
-            row = progress.select(F.unix_micros("high_water")).first()
-            if row is None or row[0] is None:
-                return
-            horizon = row[0] - minutes_to_micros(self.lateness) - minutes_to_micros(self.timeout)
-            out = out.where(epoch_micros(F.col("session_end")) < F.lit(horizon))
-        fresh = out.join(self._emitted_before(batch_id), ["customer_id", "session_id"], "left_anti")
-        state.write_state(fresh.select(*SESSIONS.fieldNames()), self.root, "sessions", batch_id)
-
-    # -- end of input ----------------------------------------------------------------
-    def finish(self) -> None:
-        """Emit every session still open once the input has ended."""
-        if "sessions" in self.outputs:
-            buckets = state.read_state(self.spark, self.root, "buckets", FINAL_BATCH, SESSION_BUCKETS)
-            self._emit(self._sessions(buckets), FINAL_BATCH, closed_only=False)
 
-    def sessions(self) -> DataFrame:
-        return state.read_all(self.spark, self.root, "sessions", SESSIONS).drop("batch")
+    def metrics(self) -> DataFrame:
+        """The two order metrics after the latest batch."""
+        return self._read("metrics").orderBy(F.col("batch").desc()).limit(1).drop("batch")
 
-    def latest(self, name: str, schema: T.StructType) -> DataFrame:
-        return state.read_state(self.spark, self.root, name, FINAL_BATCH, schema)
+    def gap_histogram(self) -> DataFrame:
+        """The gap histogram over all batches."""
+        bins = self._read("gaps").groupBy("bin", "lower_minutes", "upper_minutes")
+        return bins.agg(F.sum("frequency").alias("frequency"))
 
     def late_events(self) -> DataFrame:
-        return self.spark.read.option("basePath", f"{self.root}/late").parquet(f"{self.root}/late/batch=*")
+        return self._read("late").drop("batch")

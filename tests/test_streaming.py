@@ -6,12 +6,13 @@ import uuid
 from pyspark.sql import functions as F
 
 from clickpath.config import shared_dir
+from clickpath.operators import gaps as G
 from clickpath.operators import purchases as P
 from clickpath.operators import sessions as S
 from clickpath.operators.clean import clean_events
 from clickpath.schema import FEED_FILE, FEED_LINE, TRACKER_EVENT
 from clickpath.streaming.feed_stream import FeedStream
-from clickpath.streaming.tracker_stream import METRICS, TrackerStream
+from clickpath.streaming.tracker_stream import TrackerStream
 
 from tests.helpers import assert_same_rows
 
@@ -51,13 +52,14 @@ def test_tracker_stream_equals_batch(spark):
     for i, b in enumerate(batches):
         spark.createDataFrame(b, TRACKER_EVENT).repartition(1).write.mode("append").parquet(source)
         if i != 1:
-            ts.start(source).awaitTermination()
-    ts.finish()
+            ts.run(source)
+    ts.finish(source)
     on_time = clean_events(spark.createDataFrame([e for b in batches for e in b if e[0] != 6], TRACKER_EVENT))
     expected = S.session_summary(on_time).collect()
     assert_same_rows(ts.sessions().collect(), expected)
     assert [r["id"] for r in ts.late_events().collect()] == [6]
-    assert_same_rows(ts.latest("metrics", METRICS).collect(), P.order_metrics(on_time).collect())
+    assert_same_rows(ts.metrics().collect(), P.order_metrics(on_time).collect())
+    assert_same_rows(ts.gap_histogram().collect(), G.gap_histogram(on_time).collect())
 
 
 def test_feed_stream_keeps_each_id_once(spark):
