@@ -12,6 +12,15 @@ DEFAULT_TIMEOUT_MINUTES = 8
 # The one event type that marks a purchase; matched exactly, never trimmed or case-folded.
 PURCHASE_EVENT = "placed_order"
 
+# Events that put a product into the cart and take it out, and those that open a recommended product.
+CART_ADD_EVENT = "add_product_to_cart"
+CART_REMOVE_EVENT = "remove_product_from_cart"
+RECOMMENDATION_EVENTS = (
+    "visit_related_product",
+    "visit_recently_visited_product",
+    "visit_personal_recommendation",
+)
+
 # Timeout study: candidate timeouts (whole minutes, both ends included).
 SWEEP_MIN_MINUTES = 5
 SWEEP_MAX_MINUTES = 10

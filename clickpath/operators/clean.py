@@ -52,6 +52,13 @@ def clean_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return flat.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(*CLEAN_COLUMNS, *keep)
 
 
+def clean_product_events(raw: DataFrame) -> DataFrame:
+    """Clean events with the ``product`` they concern and the ``position`` of a recommended one."""
+    ev = F.col("event")
+    raw = raw.withColumns({"product": ev["product"], "position": ev["position"]})
+    return clean_events(raw, keep=("product", "position"))
+
+
 def rejected_events(raw: DataFrame) -> DataFrame:
     """Identified events that cannot be stored, with ``missing_id`` or ``bad_timestamp``."""
     ev = F.col("event")

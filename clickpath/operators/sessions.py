@@ -159,13 +159,22 @@ def sweep_sessions(
     return summarize(long, keys, "session_id", measures, outer=["timeout_minutes"])
 
 
+def with_session_ids(
+    events: DataFrame, rows: DataFrame | None = None, timeout_minutes: float = DEFAULT_TIMEOUT_MINUTES
+) -> DataFrame:
+    """``rows`` (by default all events) with the ``session_id`` (INT) they have in the timeline of ``events``.
+
+    ``rows`` may be any selection of the events that keeps ``customer_id`` and ``timestamp``.
+    """
+    width = timeout_width([timeout_minutes])
+    ids = number_buckets(bucket_table(events, width), [timeout_minutes], ["session_id"])
+    ids = ids.select("customer_id", "bucket", "session_id")
+    return with_bucket(events if rows is None else rows, width).join(ids, ["customer_id", "bucket"]).drop("bucket")
+
+
 def sessionize(events: DataFrame, timeout_minutes: float = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:
     """Every clean event with its ``session_id`` (INT), repeats kept, stored column order."""
-    width = timeout_width([timeout_minutes])
-    ev = with_bucket(events, width)
-    buckets = bucket_table(events, width)
-    ids = number_buckets(buckets, [timeout_minutes], ["session_id"]).select("customer_id", "bucket", "session_id")
-    return ev.join(ids, ["customer_id", "bucket"]).select(*STORED_COLUMNS)
+    return with_session_ids(events, timeout_minutes=timeout_minutes).select(*STORED_COLUMNS)
 
 
 def session_summary(events: DataFrame, timeout_minutes: float = DEFAULT_TIMEOUT_MINUTES) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators.clean import clean_events
+from clickpath.operators.clean import clean_events, clean_product_events
 from clickpath.sources.tracker import (
     read_feed_files,
     read_feed_lines,
     read_shared_clickstream,
+    read_shop_orders,
     read_tracker_events,
 )
 
@@ -26,6 +27,15 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_events(tracker_events(spark, folder))
 
 
+def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events with their product and slot."""
+    return clean_product_events(tracker_events(spark, folder))
+
+
+def shop_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return read_shop_orders(spark, path(folder, "shop_orders"))
+
+
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_lines(spark, path(folder, "feed_lines"))
 

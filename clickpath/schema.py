@@ -49,6 +49,16 @@ FEED_FILE = T.StructType(
     ]
 )
 
+# An order as the shop's order system records it.
+SHOP_ORDER = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("ordered_at", T.TimestampType()),
+        T.StructField("amount_cents", T.LongType()),
+    ]
+)
+
 # Columns of a clean event, in stored order.
 CLEAN_COLUMNS = [
     "id",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.schema import FEED_FILE, FEED_LINE, TRACKER_EVENT
+from clickpath.schema import FEED_FILE, FEED_LINE, SHOP_ORDER, TRACKER_EVENT
 
 
 def read_tracker_events(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +27,11 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_FILE).parquet(path)
 
 
+def read_shop_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The order system's records, one row per order."""
+    return spark.read.schema(SHOP_ORDER).parquet(path)
+
+
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON Lines files as ``file, line_no, value`` rows, large files split over tasks.
 

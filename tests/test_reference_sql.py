@@ -16,6 +16,8 @@ from clickpath.plans import (
     metrics_sql,
     quality,
     quality_sql,
+    shop,
+    shop_sql,
     study,
     study_sql,
 )
@@ -92,10 +94,19 @@ JOBS = {
         journeys.search_queries_before_purchase,
         journeys_sql.SEARCH_QUERIES_BEFORE_PURCHASE_SQL,
     ),
+    "session_revenue": (shop.session_revenue, shop_sql.SESSION_REVENUE_SQL),
+    "referrer_revenue": (shop.referrer_revenue, shop_sql.REFERRER_REVENUE_SQL),
+    "referrer_attribution": (shop.referrer_attribution, shop_sql.REFERRER_ATTRIBUTION_SQL),
+    "order_reconciliation": (shop.order_reconciliation, shop_sql.ORDER_RECONCILIATION_SQL),
+    "purchase_funnel": (shop.purchase_funnel, shop_sql.PURCHASE_FUNNEL_SQL),
+    "abandoned_carts": (shop.abandoned_carts, shop_sql.ABANDONED_CARTS_SQL),
+    "recommendation_performance": (shop.recommendation_performance, shop_sql.RECOMMENDATION_PERFORMANCE_SQL),
+    "related_products": (shop.related_products, shop_sql.RELATED_PRODUCTS_SQL),
+    "weekly_retention": (shop.weekly_retention, shop_sql.WEEKLY_RETENTION_SQL),
     "session_path_transitions": (journeys.session_path_transitions, journeys_sql.SESSION_PATH_TRANSITIONS_SQL),
 }
 
-TABLES = ["shop_events", "feed_lines", "feed_files", "events"]
+TABLES = ["shop_events", "feed_lines", "feed_files", "shop_orders", "events"]
 
 
 def _duck(folder):
