@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.config import run_dir
-from clickpath.operators import products, retention, revenue
+from clickpath.operators import products, recommend, retention, revenue
 from clickpath.plans import tables
 
 
@@ -53,6 +53,11 @@ def related_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.related_products(tables.clean_products(spark, folder))
 
 
+def personal_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to recommend to each customer."""
+    return recommend.personal_recommendations(tables.clean_products(spark, folder))
+
+
 def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cohorts of new customers and the share still active later."""
     return retention.weekly_retention(tables.clean(spark, folder))
