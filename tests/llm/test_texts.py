@@ -115,6 +115,22 @@ def test_personal_data(spark):
     assert private_data.redact(docs.limit(0)).count() == 0
 
 
+def test_personal_data_outside_the_fixed_formats(spark):
+    """The addresses and numbers are made up for the test."""
+    rnd = random.Random(10)
+    number = lambda: f"1 (555) {rnd.randrange(100, 999)}-{rnd.randrange(1000, 9999)}"
+    texts = []
+    for i in range(400):
+        day = f"2021-{rnd.randrange(10, 13)}-{rnd.randrange(10, 29)} {rnd.randrange(10, 24)}:15"
+        texts.append(f"on {day} user{i} wrote from user{i}@mail.example.com or +{number()} about order {rnd.randrange(10**10, 10**11)}")
+    hidden = [f"ask {number()} today", "ask jo.doe (at) example.com today", "ask jo[at]example.com today"]
+    plain = ["on 2021-11-12 13:15 it was sent", "about order 48213077125 again", "look (at) this"]
+    left = [r.text for r in private_data.redact(table(spark, hidden + plain + texts)).orderBy("doc_id").collect()]
+    assert left[:3] == ["ask [phone] today", "ask [email] today", "ask [email] today"]
+    assert left[3:6] == plain
+    assert all(re.fullmatch(r"on [-0-9]+ [0-9:]+ user\d+ wrote from \[email\] or \[phone\] about order \d+", t) for t in left[6:])
+
+
 @pytest.mark.parametrize("capacity", [50, 1000])
 def test_packing_places_every_character_once(spark, capacity):
     rnd = random.Random(2)
