@@ -1,6 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as pieces: its words, long ones cut into parts.  Of the runs of ``RUN`` pieces,
+A text is read as pieces: its words.  Where no white space parts words, as in Chinese, Japanese or
+Thai, a piece of ``PIECE_CHARS`` characters starts at every character.  Of the runs of ``RUN`` pieces,
 those are chosen whose smallest piece (by hash) is the first or the last one.  The choice looks at
 nothing outside the run, so the same passage gives the same anchors wherever it stands and
 whatever surrounds it.  The fingerprint keeps the smallest hashes of a document's anchors, which
@@ -16,9 +17,16 @@ from pyspark.sql import functions as F
 from clickpath.llm.frames import free_name, whole_text
 
 PIECE_CHARS = 6
+WORD_CHARS = 24  # anything longer without white space is not a word
 RUN = 4
 KEPT_ANCHORS = 64
 
+# Characters of scripts that put no spaces between words.
+_UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+_WORD = rf"(?<!\S)(?:[^\s{_UNSPACED}]{{1,{WORD_CHARS}}}|\S{{1,{PIECE_CHARS}}})(?!\S)"
+# What is looked at is the piece; what is passed over is a whole word or else one character.
+_PIECE = rf"(?=({_WORD}|\S{{{PIECE_CHARS}}}))(?:(?<!\S)\1(?!\S)|\S)"
+
 
 def with_anchors(df: DataFrame, text_column: str, name: str) -> DataFrame:
     """Add ``name``: the hash of the chosen run that starts at each piece of the text, null where none does.
@@ -27,7 +35,7 @@ def with_anchors(df: DataFrame, text_column: str, name: str) -> DataFrame:
     anchor, the whole sequence; a null text or one without words has none.
     """
     hashes = free_name(df, "piece_hashes")
-    pieces = F.regexp_extract_all(whole_text(text_column), F.lit(rf"(\S{{1,{PIECE_CHARS}}})"), F.lit(1))
+    pieces = F.regexp_extract_all(whole_text(text_column), F.lit(_PIECE), F.lit(1))
     df = df.withColumn(hashes, F.transform(pieces, lambda p: F.xxhash64(p)))
 
     def anchor(first: Column, at: Column) -> Column:

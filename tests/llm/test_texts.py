@@ -49,6 +49,20 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     assert rows[1].a[2 : 2 + 57] == rows[0].a[:57] and any(rows[0].a)
 
 
+def test_anchors_of_unspaced_text_do_not_depend_on_their_offset(spark):
+    rnd = random.Random(5)
+    signs = lambda n: "".join(chr(rnd.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    letters = lambda n: "".join(rnd.choices("abcdefghijklmnop", k=n))
+    for make in (signs, letters):
+        passage = make(600)
+        texts = [passage, make(1) + passage, passage[:300] + make(1) + passage[300:], make(200) + passage, make(600)]
+        rows = syncmers.with_anchors(table(spark, texts), "text", "a").select("doc_id", "a", syncmers.fingerprint("a").alias("p"))
+        first = rows.where("doc_id = 0").select(F.col("p").alias("q"), F.col("a").alias("b"))
+        got = rows.crossJoin(first).withColumn("n", syncmers.likeness("p", "q")).orderBy("doc_id").collect()
+        assert got[1].a[1:] == got[0].a and got[3].a[200:] == got[0].a
+        assert got[1].n > 0.9 and got[2].n > 0.85 and got[3].n > 0.65 and got[4].n == 0
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rnd = random.Random(6)
     sounds = {"aa": ["ka", "ro", "ti"], "bb": ["schi", "mpf", "ö"], "cc": ["the", "ing", "wh"]}
