@@ -1,19 +1,14 @@
 """Removal of passages that occurred before, byte by byte.
 
-A byte goes if a string of ``LENGTH`` bytes around it also starts earlier.  Positions are ranked
-as in the construction of a suffix array: Spark groups them by what follows over a growing
-length, positions that are unique drop out, and the rest is ranked again until the length is
-reached.  Ranks are hashes of the bytes, so the rank of a doubled length is the pair of two ranks
-that the task already knows.
+A byte goes if a string of ``LENGTH`` bytes around it also starts earlier.  Such windows are found
+by hashes, not by sorting all positions:
 
-Three things keep this from touching a row per byte and round:
-
-1. The first ranking takes only anchors: the seed with the smallest hash in each window of
-   ``LENGTH`` bytes.  Equal windows have equal anchors, so a window whose anchor is unique is too.
+1. Each window of ``LENGTH`` bytes has an anchor, the seed in it with the smallest hash.  Equal
+   windows have equal anchors, so a window whose anchor is unique is too.
 2. Neighbouring windows with one anchor form a segment.  A segment that occurred before as a
    whole is settled by one row.
-3. Only what is left, mostly the edges of repeated passages, is ranked position by position.  Its
-   bytes travel once per segment, and the positions become rows only inside the task.
+3. Only what is left, mostly the edges of repeated passages, is compared window by window, by the
+   hashes of both halves.  Its bytes travel once per segment, and the comparison stays inside the task.
 """
 
 from __future__ import annotations
