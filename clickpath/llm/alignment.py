@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,8 @@ from clickpath.llm.pieces import MARK, default_model, load_tokenizer
 BYTE_MODEL_FILE = "byte_bpe_50k.json"
 # From a space after a word up to the next one.
 SPACED_WORD = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
-# Words whose alignment a task keeps at hand (up to twice as many), and the longest of them in characters.
-KEPT_WORDS = 200_000
-KEPT_LENGTH = 48
+# Characters of the words whose alignment a task keeps at hand (up to twice as many).
+KEPT_CHARS = 2_000_000
 # Rows handed back to Spark at a time.
 BATCH_ROWS = 500
 # Neighbouring rows that ask for the counts of their links together: 2 to this power.
@@ -64,99 +64,110 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def byte_ends(spans: list[tuple[int, int]], contents: list[bytes]) -> list[int]:
+def byte_ends(spans: list[tuple[int, int]], contents: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Where each token ends, in bytes.
 
-    A token's span counts if it starts where the token before it ended and its end is where the next one
-    starts; otherwise the token is as long as its content.
+    ``spans`` has the first and last character of each token, ``at`` the byte at which each character starts,
+    and ``contents`` the number of bytes that each token decodes to.  A span counts if the next one starts
+    where it ends.  Tokens within one character are counted in bytes from the last such cut on.
     """
-    ends, at = [], 0
-    starts_after = [start for start, _ in spans[1:]] + [None]
-    for (start, end), content, following in zip(spans, contents, starts_after):
-        own = start == at < end and following in (end, None)
-        at = end if own else at + len(content)
-        ends.append(at)
-    return ends
+    start, end = np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2).T
+    cut = (end > start) & np.append(end[:-1] == start[1:], True)
+    coarse, decoded = at[end], np.cumsum(contents)
+    last = np.maximum.accumulate(np.where(cut, np.arange(len(cut)), -1))
+    return np.where(last < 0, decoded, coarse[last] + decoded - decoded[last])
+
+
+# A word's groups as text, its links as packed numbers, and its numbers of byte-level tokens and pieces.
+Word = tuple[str, bytes, int, int]
 
 
 class Aligner:
-    """Two tokenizers and the alignment of texts that start with a space."""
+    """Two tokenizers, and a table of the words that they have aligned.
+
+    A full table becomes the older one, from which words still in use are taken over.
+    """
 
     def __init__(self, byte_model: str, piece_model: str):
         self.a = tokenizers.Tokenizer.from_file(byte_model)
         self.a.encode_special_tokens = True  # their strings in a text are plain text
         self.b = load_tokenizer(piece_model)
         alphabet = _byte_alphabet()
-        self.a_bytes = {
-            i: bytes(map(alphabet.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-            if set(t) <= alphabet.keys()
-        }
+        plain = {i: t for t, i in self.a.get_vocab(with_added_tokens=False).items() if set(t) <= alphabet.keys()}
+        self.a_bytes = [bytes(map(alphabet.__getitem__, plain.get(i, ""))) for i in range(max(plain) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        self.known: dict[str, Word | None] = {}
+        self.older: dict[str, Word | None] = {}
+        self.known_chars = 0
 
-    def byte_tokens(self, text: str) -> tuple[list[int], list[bytes], list[int]]:
-        """Ids, contents and ends of the byte-level tokens."""
-        found = self.a.encode(text, add_special_tokens=False)
-        contents = [self.a_bytes[i] for i in found.ids]
-        spans = found.offsets
-        if not text.isascii():
-            at = np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
-            spans = [(at[start], at[end]) for start, end in spans]
-        return found.ids, contents, byte_ends(spans, contents)
-
-    def piece_tokens(self, text: str) -> tuple[list[int], list[bytes], list[int]]:
-        """Ids, contents and ends of the pieces; the tokenizer puts the first space in front by itself."""
+    def pieces(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
+        """Ids and character spans of the pieces; the tokenizer puts the first space in front by itself."""
         if text == " ":
-            return [self.b.piece_to_id(MARK)], [b" "], [1]
-        found = self.b.encode(text[1:], return_type="proto").pieces
-        ids = [p.id for p in found]
-        spans = [(p.begin + 1, p.end + 1) for p in found]
-        spans[0] = (0, spans[0][1])
-        contents = [self.b_bytes[i] for i in ids]
-        return ids, contents, byte_ends(spans, contents)
-
-    def align(self, text: str) -> tuple[str, bytes, int, int] | None:
-        """Groups, links (packed as ``a << 32 | b``) and the numbers of tokens; None if the tokens do not spell the text."""
-        a_ids, a_contents, a_ends = self.byte_tokens(text)
-        b_ids, b_contents, b_ends = self.piece_tokens(text)
-        if not b"".join(a_contents) == b"".join(b_contents) == text.encode():
-            return None
-        groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(a_ids):
-            links.append(a_ids[i] << 32 | b_ids[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a_ids[first_i:i]))}|{','.join(map(str, b_ids[first_j:j]))}")
-                first_i, first_j = i, j
-        return ";".join(groups), np.array(links, np.int64).tobytes(), len(a_ids), len(b_ids)
-
-
-class _Words(dict):
-    """The alignment of each distinct word, made when first asked for.
-
-    When the table is full it becomes the older one, from which words still in use are taken over.
-    """
-
-    def __init__(self, aligner: Aligner):
-        self.aligner, self.older = aligner, {}
+            return [self.b.piece_to_id(MARK)], [(0, 1)]
+        found = self.b.encode(text[1:], return_type="offset_mapping")
+        spans = [(start + 1, end + 1) for start, end in found["offsets"]]
+        return found["ids"], [(0, spans[0][1]), *spans[1:]]
+
+    def align(self, words: list[str]) -> list[Word | None]:
+        """Align words that start with a space and, but for the last one, end with another character.
+
+        They are tokenized as one text.  A word is None if the tokens do not spell it.
+        """
+        text = "".join(words)
+        data = text.encode()
+        found = self.a.encode(text, add_special_tokens=False)
+        a_ids, (b_ids, b_spans) = found.ids, self.pieces(text)
+        if not data == b"".join(map(self.a_bytes.__getitem__, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b_ids)):
+            return [None] if len(words) == 1 else [x for w in words for x in self.align([w])]
+        code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        at = np.cumsum(np.append(0, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)))
+        a, b = np.array(a_ids), np.array(b_ids)
+        a_ends = byte_ends(found.offsets, self.a_sizes[a], at)
+        b_ends = byte_ends(b_spans, self.b_sizes[b], at)
+
+        # Between two neighbouring ends of either side lies one token of each: a link.
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        links = (a[in_a] << 32 | b[in_b]).tobytes()
+        both = np.flatnonzero((a_ends[in_a] == ends) & (b_ends[in_b] == ends))
+        a_text, b_text = list(map(str, a_ids)), list(map(str, b_ids))
+        a_cuts, b_cuts = [0, *(in_a[both] + 1).tolist()], [0, *(in_b[both] + 1).tolist()]
+        groups = [
+            f"{a_text[i]}|{b_text[k]}" if j - i == 1 == l - k else f"{','.join(a_text[i:j])}|{','.join(b_text[k:l])}"
+            for i, j, k, l in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
+        ]
+        last = at[np.cumsum(list(map(len, words)))]
+        g, n = ([0, *(np.searchsorted(x, last) + 1).tolist()] for x in (ends[both], ends))
+        return [
+            (";".join(groups[i:j]), links[8 * k : 8 * l], a_cuts[j] - a_cuts[i], b_cuts[j] - b_cuts[i])
+            for i, j, k, l in zip(g, g[1:], n, n[1:])
+        ]
 
-    def __missing__(self, word: str) -> tuple[str, bytes, int, int] | None:
-        found = self.older[word] if word in self.older else self.aligner.align(word)
-        if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[word] = found
-        return found
+    def look_up(self, texts: list[list[str]]) -> list[list[Word | None]]:
+        """The alignment of every word of some texts; those not known yet are aligned together."""
+        if self.known_chars > KEPT_CHARS:
+            self.older, self.known, self.known_chars = self.known, {}, 0
+        new = set().union(*texts) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        apart = [w for w in new - again if w[-1].isspace() or MARK in w]
+        joined = sorted(new - again - set(apart))
+        if joined:
+            self.known.update(zip(joined, self.align(joined)))
+        self.known.update((w, self.align([w])[0]) for w in apart)
+        self.known_chars += sum(map(len, new))
+        return [list(map(self.known.__getitem__, words)) for words in texts]
 
 
 @lru_cache(maxsize=1)
-def _words(byte_model: str, piece_model: str) -> _Words:
-    """The word table of a Python process, which its later tasks go on with."""
-    return _Words(Aligner(byte_model, piece_model))
+def _aligner(byte_model: str, piece_model: str) -> Aligner:
+    """The tokenizers and word table of a Python process, which its later tasks go on with."""
+    return Aligner(byte_model, piece_model)
 
 
 def align(text: Column | str, byte_model: str | None = None, piece_model: str | None = None) -> Column:
@@ -169,12 +180,10 @@ def align(text: Column | str, byte_model: str | None = None, piece_model: str |
     """
     paths = byte_model or default_byte_model(), piece_model or default_model()
 
-    def aligned(texts: pa.Array, words: _Words) -> pa.Array:
+    def aligned(texts: pa.Array, aligner: Aligner) -> pa.Array:
         rows = []
-        for value in texts:
-            text = value.as_py()
-            found = list(map(words.__getitem__, SPACED_WORD.findall(" " + text))) if text else [None]
-            if None in found:
+        for found in aligner.look_up([SPACED_WORD.findall(" " + t) if t else [] for t in texts.to_pylist()]):
+            if not found or None in found:
                 rows.append((0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int32)))
                 continue
             groups, links, n_a, n_b = zip(*found)
@@ -186,10 +195,10 @@ def align(text: Column | str, byte_model: str | None = None, piece_model: str |
 
     @F.arrow_udf("struct<n_a: long, n_b: long, n_groups: long, groups: string, pairs: array<long>, times: array<int>>")
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = _words(*paths)
+        aligner = _aligner(*paths)
         for batch in texts:
             for start in range(0, len(batch), BATCH_ROWS):
-                yield aligned(batch.slice(start, BATCH_ROWS), words)
+                yield aligned(batch.slice(start, BATCH_ROWS), aligner)
 
     return batches(text)
 
