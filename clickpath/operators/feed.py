@@ -2,8 +2,8 @@
 
 Every line gets exactly one outcome, the first that applies:
 
-``blank``          empty or JSON white space only (ignored, never rejected)
-``malformed``      not exactly one strict JSON object
+``blank``          empty or white space only, of any kind (ignored, never rejected)
+``malformed``      not exactly one strict JSON object; one that repeats a key or nests over 1,000 deep is none
 ``mistyped``       a known field has the wrong JSON type
 ``anonymous``      no customer id (or no event object)
 ``no_ip``          a customer id but no IP
@@ -49,6 +49,9 @@ FIELDS = {
     "position": ("$[0].event.position", ("BIGINT",)),
 }
 
+# A customer id beyond 64 bits is read as a decimal without fraction, of up to 38 digits.
+LARGE_INTEGER = r"^DECIMAL\((19|[23]\d),0\)$"
+
 # Output type of each extracted field.
 _TARGET = {"id": "bigint", "product": "bigint", "position": "bigint"}
 
@@ -103,16 +106,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     well_typed = F.col("_event_ok")
     for n, (_, accepted) in scalars.items():
         t = F.col(f"_t_{n}")
-        well_typed = well_typed & (t.isNull() | (t == "VOID") | t.isin(*accepted))
+        large = t.rlike(LARGE_INTEGER) if n == "customer_id" else F.lit(False)
+        well_typed = well_typed & (t.isNull() | (t == "VOID") | t.isin(*accepted) | large)
     flags = typed.select(
         "*",
-        F.col("value").rlike(r"^[ \t\r\n]*$").alias("_blank"),
+        F.col("value").rlike(r"(?U)^\s*$").alias("_blank"),
         single_object.alias("_single"),
         (single_object & well_typed).alias("_ok"),
     )
     ok = F.col("_ok")
     customer = F.when(F.col("_t_customer_id") == "BIGINT", F.col("_x_customer_num").cast("string")).when(
-        F.col("_t_customer_id") == "STRING", F.col("_x_customer_id")
+        F.col("_t_customer_id") != "VOID", F.col("_x_customer_id")
     )
     names = [n for n in FIELDS if n not in ("event", "customer_id")]
     out = flags.select(

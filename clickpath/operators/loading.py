@@ -10,16 +10,17 @@ last, by name).  A file is refused whole when one of its kept events
 
 A refused file adds nothing and its ids do not count later.  Whether a file is
 accepted depends on earlier decisions, but only through ids that occur in more than one
-file.  The decision is therefore made in rounds over those shared ids alone: in each
-round a file is refused if an earlier accepted file holds one of its ids, accepted if no
-earlier undecided file shares an id with it, and left for the next round otherwise.
-The earliest undecided file is always decided, and in practice (originals, retries and
-double writes) two or three rounds settle every file.  The decision state is one row
-per file and is checkpointed each round.
+file.  Ids that occur in the same set of files are one claim, so a file and its retry share a single
+claim however long they are.  One pass over the claims in load order then settles every file: the number
+of Spark jobs does not depend on how files overlap.  The pass runs in one task, which reads a row per
+file and claim, of files that overlap others only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +38,6 @@ def load_order(files: DataFrame) -> Column:
     )
 
 
-def file_orders(kept: DataFrame, files: DataFrame) -> DataFrame:
-    """``file, _ord`` for every file with kept events."""
-    names = kept.select("file").distinct()
-    return names.join(files.select("file", "landed_at"), "file", "left").select("file", load_order(files).alias("_ord"))
-
-
 def intrinsic_violations(kept: DataFrame) -> DataFrame:
     """``file, violation, rows`` for the checks that need only the file itself."""
     repeated = (
@@ -64,69 +59,54 @@ def intrinsic_violations(kept: DataFrame) -> DataFrame:
     return repeated.unionByName(long_rows.select("file", "violation", F.col("rows").cast("long").alias("rows")))
 
 
-def decide_files(kept: DataFrame, files: DataFrame) -> DataFrame:
-    """``file, _ord, accepted`` for every file with kept events."""
-    orders = file_orders(kept, files)
-    bad = intrinsic_violations(kept).select("file").distinct().withColumn("_bad", F.lit(True))
-    fo = orders.join(bad, "file", "left").withColumn("_bad", F.coalesce("_bad", F.lit(False)))
-
-    pairs = kept.select("id", "file").distinct().join(fo.where(~F.col("_bad")).select("file", "_ord"), "file")
-    shared_ids = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1).select("id")
-    shared = pairs.join(shared_ids, "id", "left_semi").checkpoint()
-    contested = shared.select("file").distinct().withColumn("_contested", F.lit(True))
-
-    state = fo.join(contested, "file", "left").select(
-        "file",
-        "_ord",
-        F.when(F.col("_bad"), F.lit("refused"))
-        .when(F.col("_contested").isNull(), F.lit("accepted"))
-        .otherwise(F.lit("pending"))
-        .alias("state"),
-    ).checkpoint()
-
-    # Each round decides at least the earliest pending file, so this ends.
-    while not state.where(F.col("state") == "pending").isEmpty():
-        x = shared.join(state.select("file", "state"), "file")
-        per_id = x.groupBy("id").agg(
-            F.min(F.when(F.col("state") == "accepted", F.col("_ord"))).alias("_acc"),
-            F.min(F.when(F.col("state") == "pending", F.col("_ord"))).alias("_pend"),
-        )
-        y = x.where(F.col("state") == "pending").join(per_id, "id")
-        verdict = y.groupBy("file").agg(
-            F.max(F.coalesce(F.col("_acc") < F.col("_ord"), F.lit(False))).alias("_blocked"),
-            F.max(F.coalesce(F.col("_pend") < F.col("_ord"), F.lit(False))).alias("_waiting"),
-        )
-        state = state.join(verdict, "file", "left").select(
-            "file",
-            "_ord",
-            F.when(F.col("state") != "pending", F.col("state"))
-            .when(F.col("_blocked"), F.lit("refused"))
-            .when(~F.col("_waiting"), F.lit("accepted"))
-            .otherwise(F.lit("pending"))
-            .alias("state"),
-        ).checkpoint()
-    return state.select("file", "_ord", (F.col("state") == "accepted").alias("accepted"))
-
-
-def known_id_violations(kept: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``file, violation, rows`` for refused files' events whose id an earlier accepted file stored."""
-    with_ord = kept.select("file", "id").join(decisions, "file")
-    first_accepted = with_ord.where(F.col("accepted")).groupBy("id").agg(F.min("_ord").alias("_acc"))
-    refused = with_ord.where(~F.col("accepted")).join(first_accepted, "id")
-    return (
-        refused.where(F.col("_acc") < F.col("_ord"))
-        .groupBy("file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("file", F.lit("known_id").alias("violation"), "rows")
+def shared_ids(new: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """``id, file, events`` for the ids of ``new`` events that occur in several files, ``earlier`` ones included."""
+    held = new.groupBy("id", "file").agg(F.count(F.lit(1)).alias("events"))
+    if earlier is not None:
+        again = earlier.select("id", "file").join(new.select("id").distinct(), "id", "left_semi")
+        held = held.unionByName(again.groupBy("id", "file").agg(F.count(F.lit(1)).alias("events")))
+    several = held.groupBy("id").agg((F.min("file") < F.max("file")).alias("_several")).where("_several")
+    return held.join(several, "id", "left_semi")
+
+
+def settle_files(files: DataFrame, shared: DataFrame) -> DataFrame:
+    """``file, accepted`` for every one of ``files`` (``file, sound, landed_at``).
+
+    ``sound`` files break no rule by themselves; ``shared`` holds the ids that several files have.
+    """
+
+    def too_late(claims: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The files that come too late for one of their claims.
+
+        Each row holds a file with all its claims, in load order; a file that finds all of them free takes them.
+        """
+        taken: set[str] = set()
+        for batch in claims:
+            refused = []
+            for file, own in zip(batch["file"].to_pylist(), batch["claims"].to_pylist()):
+                if taken.isdisjoint(own):
+                    taken.update(own)
+                else:
+                    refused.append(file)
+            yield pa.RecordBatch.from_pydict({"file": pa.array(refused, pa.string())})
+
+    claims = shared.join(files.where("sound").select("file", load_order(files).alias("_ord")), "file")
+    # Ids with the same files get the same claim.
+    sets = claims.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("file")).alias("x"),
+        F.bit_xor(F.xxhash64(F.lit("claim"), "file")).alias("y"),
     )
+    sets = sets.where("n > 1").select("id", F.concat_ws(":", "n", "x", "y").alias("claim"))
+    claims = claims.join(sets, "id").groupBy("_ord", "file").agg(F.collect_set("claim").alias("claims"))
+    in_order = claims.repartition(1).sortWithinPartitions("_ord").select("file", "claims")
+    refused = in_order.mapInArrow(too_late, "file STRING").withColumn("_refused", F.lit(True))
+    return files.join(refused, "file", "left").select("file", (F.col("sound") & F.col("_refused").isNull()).alias("accepted"))
 
 
-def refused_file_violations(kept: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Every violation kind of every refused file, with the number of events breaking it."""
-    refused = decisions.where(~F.col("accepted")).select("file")
-    intrinsic = intrinsic_violations(kept).join(refused, "file", "left_semi")
-    return intrinsic.unionByName(known_id_violations(kept, decisions))
-
-
-def accepted_events(kept: DataFrame, decisions: DataFrame) -> DataFrame:
-    return kept.join(decisions.where(F.col("accepted")).select("file"), "file", "left_semi")
+def known_id_violations(files: DataFrame, shared: DataFrame) -> DataFrame:
+    """``file, violation, rows`` for refused files' events whose id an earlier accepted file stored."""
+    holders = shared.join(files.select("file", "accepted", load_order(files).alias("_ord")), "file")
+    stored = holders.where("accepted").select("id", F.col("_ord").alias("_by"))  # one file at most for each id
+    known = holders.where("not accepted").join(stored, "id").where(F.col("_by") < F.col("_ord"))
+    return known.groupBy("file").agg(F.sum("events").alias("rows")).select("file", F.lit("known_id").alias("violation"), "rows")

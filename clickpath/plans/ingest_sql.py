@@ -4,7 +4,7 @@
 LINES = r"""
 j AS (
   SELECT file, line_no, value,
-         regexp_full_match(value, '[ \t\r\n]*') AS blank,
+         regexp_full_match(value, '[\s\v\x1c-\x1f\x85\p{Z}]*') AS blank,
          CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE FALSE END AS single,
          CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
   FROM feed_lines

@@ -80,13 +80,18 @@ def order_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_of_stored_table(spark: SparkSession, table_path: str, json_path: str | None = None) -> DataFrame:
     """Order metrics of a stored sessionized events table, optionally written as JSON."""
-    stored = store.read_events_table(spark, table_path)
+    return metrics_of_events(store.read_events_table(spark, table_path), json_path)
+
+
+def metrics_of_events(stored: DataFrame, json_path: str | None = None) -> DataFrame:
+    """Order metrics of sessionized events, optionally written as JSON; nulls if there are none."""
     buyers = P.with_first_purchase(S.sessions_of_table(stored)).where(F.col("first_purchase_time").isNotNull())
     metrics = P.order_metrics_from_sessions(buyers)
     if json_path is None:
         return metrics
     store.write_json_record(metrics, json_path)
-    return spark.read.schema("median_visits_before_order DOUBLE, median_session_duration_minutes_before_order DOUBLE").json(json_path)
+    schema = "median_visits_before_order DOUBLE, median_session_duration_minutes_before_order DOUBLE"
+    return stored.sparkSession.read.schema(schema).json(json_path)
 
 
 def strict_order_metrics(spark: SparkSession, folder: str) -> DataFrame:

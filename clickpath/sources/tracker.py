@@ -6,9 +6,12 @@ down without ever sampling the data to infer types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickpath.config import run_dir
 from clickpath.schema import FEED_FILE, FEED_LINE, SHOP_ORDER, TRACKER_EVENT
 
 
@@ -35,11 +38,40 @@ def read_shop_orders(spark: SparkSession, path: str) -> DataFrame:
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON Lines files as ``file, line_no, value`` rows, large files split over tasks.
 
-    ``path`` holds a folder ``file=<name>`` per landed file.  A line ends at a line feed only.
-    Line numbers are null, since a split does not know how many lines come before it.
+    ``path`` is a folder of files, which may lie in folders of their own, or a single file.  ``file`` is a
+    file's path within the folder; files in a folder ``file=<name>`` are that ``name``.  A line ends at a line
+    feed only, and an empty folder gives no rows.
+
+    A task that reads a block of a file does not know how many lines come before it.  The lines are
+    therefore stored once, under the shared folder, with their order within their block; the blocks are
+    counted, and each block starts after the lines of the earlier ones.
     """
-    lines = spark.read.schema("value STRING, file STRING").option("lineSep", "\n").text(path)
-    return lines.select("file", F.lit(None).cast("long").alias("line_no"), "value")
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    out = run_dir(spark, "landed_lines")
+    lines.select(
+        _file_name(path).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    ).write.parquet(out)
+    lines = spark.read.schema("file STRING, block BIGINT, place BIGINT, value STRING").parquet(out)
+
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    line_no = F.col("before") + F.col("place") - F.col("first") + 1
+    return lines.join(blocks, ["file", "block"]).select("file", line_no.alias("line_no"), "value")
+
+
+def _file_name(path: str) -> Column:
+    """The name of the file that a line is read from, below ``path``."""
+    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", path).strip("/")
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    found = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring_index(found, f"/{root}/", -1) if root else found
+    named = F.regexp_extract(below, r"(?:^|/)file=([^/]+)/", 1)
+    decoded = F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B")))
+    return F.when(named != "", decoded).when(below == found, F.col("_metadata.file_name")).otherwise(below)
 
 
 def read_shared_clickstream(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import uuid
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpath.config import shared_dir
+from clickpath.operators import loading
 from clickpath.plans import ingest, ingest_sql
 from clickpath.plans.ingest import FeedStore
 from clickpath.schema import FEED_FILE, FEED_LINE
@@ -157,13 +159,101 @@ def test_a_listed_file_is_loaded_once_its_lines_land(spark):
     assert {r["file"]: r["loaded_at"] for r in store.file_log().collect()}["a"] == first["a"]
 
 
-def test_a_chain_of_overlapping_files_settles(spark):
+def _settled(spark, holders):
+    """``settle_files`` for made-up files, given the files that hold each id."""
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    names = sorted({f for files in holders for f in files})
+    files = spark.createDataFrame([(f, True, t0 + dt.timedelta(hours=i)) for i, f in enumerate(names)], "file STRING, sound BOOLEAN, landed_at TIMESTAMP")
+    events = spark.createDataFrame([(i, f) for i, fs in enumerate(holders) for f in fs], "id BIGINT, file STRING")
+    return {r.file: r.accepted for r in loading.settle_files(files, loading.shared_ids(events)).collect()}
+
+
+def test_a_long_chain_of_overlapping_files_settles(spark):
     """Each file shares an id with the next, so every second one is refused."""
-    names = [f"f{i:02d}" for i in range(8)]
-    lines = _one_line_files(spark, names, [(names[i], i + 1) for i in range(7)])
-    store = _store(spark)
-    store.load(lines, _manifest(spark, names))
-    assert [r["accepted"] for r in store.file_log().orderBy("file").collect()] == [i % 2 == 0 for i in range(8)]
+    names = [f"f{i:04d}" for i in range(1000)]
+    started = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+    assert _settled(spark, list(zip(names, names[1:]))) == {f: i % 2 == 0 for i, f in enumerate(names)}
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - started < 30
+
+
+def test_files_settle_as_if_loaded_one_by_one(spark):
+    rnd = random.Random(3)
+    holders = [{f"f{rnd.randrange(40):02d}" for _ in range(rnd.choice([1, 1, 2, 2, 3, 9]))} for _ in range(120)]
+    taken, expected = set(), {}
+    for f in sorted({f for files in holders for f in files}):
+        own = {i for i, files in enumerate(holders) if f in files}
+        expected[f] = taken.isdisjoint(own)
+        taken |= own if expected[f] else set()
+    assert _settled(spark, holders) == expected and len(set(expected.values())) == 2
+
+
+def test_files_landing_in_any_order_give_the_table_of_a_full_load(spark):
+    """Made-up files overlap in ids and in time, and each load brings some of them."""
+    rnd = random.Random(4)
+    names, rows = [f"f{i:02d}" for i in range(12)], []
+    for k, f in enumerate(names):
+        for n in range(rnd.randint(1, 6)):
+            time = f"2026-03-02T{rnd.randrange(10, 13)}:{rnd.randrange(10, 60)}:00"
+            rows.append((f, n, _line(rnd.randrange(60), rnd.randrange(5), time)))
+    lines, files = spark.createDataFrame(rows, FEED_LINE), _manifest(spark, names)
+    whole, grown = _store(spark), _store(spark)
+    whole.load(lines, files)
+    left = rnd.sample(names, len(names))
+    for batch in (left[:5], left[5:6], left[6:]):
+        grown.load(lines.where(F.col("file").isin(batch)), files)
+    assert_same_rows(grown.events().collect(), whole.events().collect())
+    assert_same_rows(grown.violations().collect(), whole.violations().collect())
+    assert not whole.events().isEmpty() and not whole.violations().isEmpty()
+
+
+def test_a_load_writes_only_the_parts_of_its_customers(spark):
+    t = "2026-03-02T10:00:00"
+    first = spark.createDataFrame([("a", i, _line(i, i, t)) for i in range(200)], FEED_LINE)
+    second = spark.createDataFrame([("b", 1, _line(900, 7, "2026-03-02T10:05:00"))], FEED_LINE)
+    store, files = _store(spark), _manifest(spark, ["a", "b"])
+    parts = lambda: {os.path.relpath(d, store.root.removeprefix("file:")) for d, _, fs in os.walk(f"{store.root.removeprefix('file:')}/events") if any(f.endswith(".parquet") for f in fs)}
+    store.load(first, files)
+    before = parts()
+    store.load(second, files)
+    assert len(before) == store.parts and len(parts() - before) == 1
+    assert sorted((r["id"], r["session_id"]) for r in store.events("7").collect()) == [(7, 1), (900, 1)]
+    assert store.events().count() == 201
+
+
+def test_a_named_table_shows_the_latest_load(spark):
+    name = f"events_{uuid.uuid4().hex}"
+    store = FeedStore(spark, f"{shared_dir(spark)}/clickpath-tests/{name}", name=name)
+    lines, files = _one_line_files(spark, ["a", "b"]), _manifest(spark, ["a", "b"])
+    store.load(lines.limit(0), files)
+    assert spark.table(name).count() == 0 and spark.table(name).schema == store.events().schema
+    for batch, ids in (("file = 'a'", [0]), ("file = 'b'", [0, 1])):
+        store.load(lines.where(batch), files)
+        assert sorted(r["id"] for r in spark.table(name).collect()) == ids
+    spark.sql(f"DROP VIEW {name}")
+
+
+def test_daily_metrics_are_those_of_each_day(spark, folder):
+    kept, manifest = _kept_and_manifest(folder)
+    got = ingest.daily_load_metrics(spark, folder, f"daily_{uuid.uuid4().hex}").collect()
+    assert {r.load_date for r in got} >= {t.date() for _, t in manifest if t} and len(got) == len({r.load_date for r in got})
+    for r in got:
+        landed = [(f, t) for f, t in manifest if r.load_date is None or (t and t.date() <= r.load_date)]
+        names = {f for f, _ in landed}
+        stored, violations = brute_force_load([k for k in kept if r.load_date is None or k["file"] in names], landed)
+        today = {f for f, t in landed if t and t.date() == r.load_date}
+        assert r.events == len(stored)
+        assert r.load_date is None or (r.files, r.refused_files) == (len(today), len(today & {f for f, _, _ in violations}))
+    last = max(got, key=lambda r: (r.load_date is None, r.load_date))
+    assert_same_rows([tuple(last)[-2:]], ingest.end_to_end_order_metrics(spark, folder).collect())
+
+
+def test_an_empty_feed_gives_an_empty_table_and_null_metrics(spark):
+    folder = f"{shared_dir(spark)}/clickpath-tests/{uuid.uuid4().hex}"
+    spark.createDataFrame([], FEED_LINE).write.parquet(f"{folder}/feed_lines.parquet")
+    spark.createDataFrame([], FEED_FILE).write.parquet(f"{folder}/feed_files.parquet")
+    assert ingest.ingest_events(spark, folder).count() == ingest.load_violations(spark, folder).count() == 0
+    assert [tuple(r) for r in ingest.end_to_end_order_metrics(spark, folder).collect()] == [(None, None)]
+    assert ingest.daily_load_metrics(spark, folder).count() == 0
 
 
 def test_an_unchanged_rerun_writes_nothing(spark):
