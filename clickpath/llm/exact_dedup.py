@@ -51,11 +51,17 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with their own columns."""
-    kept, key = exact_groups(docs, id_column, text_column).where("kept"), free_name(docs, "kept_id")
-    return docs.join(
-        kept.select(F.col("doc_id").alias(key)), F.col(id_column).eqNullSafe(F.col(key)), "left_semi"
-    )
+    """The documents that stay, with their own columns.
+
+    A row that comes twice under one id stays once; rows of one id with different texts are different documents.
+    """
+    # Ids are compared as text beside a null mark, so that the rows need no second shuffle to find repeats.
+    key, no_id, content = free_name(docs, "kept_id"), free_name(docs, "no_id"), free_name(docs, "content_hash")
+    named = lambda c: {key: F.coalesce(F.col(c).cast("string"), F.lit("")), no_id: F.col(c).isNull()}
+    kept = exact_groups(docs, id_column, text_column).where("kept").withColumns(named("doc_id")).select(key, no_id)
+    found = docs.withColumns(named(id_column)).join(kept, [key, no_id], "left_semi")
+    found = found.withColumn(content, F.md5(squeezed(whole_text(text_column)))).dropDuplicates([key, no_id, content])
+    return found.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

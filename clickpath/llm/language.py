@@ -25,11 +25,17 @@ GRAMS = 1 << 15  # hashed n-grams
 # Training documents per language, on average over samples, and landmarks over all languages.
 TRAINED_PER_LANGUAGE = 300
 LANDMARKS = 200
+LANDMARKS_PER_LANGUAGE = 10  # at least, if there are many languages
 RIDGE = 0.1
 BATCH = 64  # texts per matrix product
 SLICE = 1 << 20  # characters hashed at a time
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numerals such as ½ or ² are none."""
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMERAL.finditer(text))
 
 
 def presence(text: str, row: np.ndarray) -> None:
@@ -79,14 +85,22 @@ def fit(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text
         .sort_by([("id", "ascending"), ("bits", "ascending")])
     )
     languages = sorted(set(sample["lang"].to_pylist()))
-    x = np.stack([np.unpackbits(np.frombuffer(b, np.uint8)) for b in sample["bits"].to_pylist()]).astype(np.float32)
-    x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
     y = np.where(np.array(sample["lang"].to_pylist())[:, None] == np.array(languages)[None], 1.0, -1.0)
-    landmarks = x[np.random.default_rng(0).permutation(len(x))[:LANDMARKS]]
-    to_landmarks, among = (x @ landmarks.T).astype(float), (landmarks @ landmarks.T).astype(float)
+    packed = np.stack([np.frombuffer(b, np.uint8) for b in sample["bits"].to_pylist()])
+
+    def scaled(rows: np.ndarray) -> np.ndarray:
+        x = np.unpackbits(rows, axis=1).astype(np.float32)
+        return x / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
+
+    wanted = max(LANDMARKS, LANDMARKS_PER_LANGUAGE * len(languages))
+    landmarks = scaled(packed[np.random.default_rng(0).permutation(len(packed))[:wanted]])
+    # Only the products with the landmarks are kept, not the texts' n-grams one by one.
+    parts = np.array_split(packed, -(-len(packed) // 500))
+    to_landmarks = np.concatenate([scaled(part) @ landmarks.T for part in parts]).astype(float)
+    among = (landmarks @ landmarks.T).astype(float)
     # Every language weighs the same, however many documents it has.
     weight = (1 / (y > 0).sum(0))[(y > 0).argmax(1)][:, None]
-    weight *= len(x) / weight.sum()
+    weight *= len(packed) / weight.sum()
     normal = to_landmarks.T @ (weight * to_landmarks) + RIDGE * among + 1e-6 * np.eye(len(landmarks))
     alpha = np.linalg.solve(normal, to_landmarks.T @ (weight * y))
     return LanguageModel(languages, (landmarks.T @ alpha).astype(np.float32))
@@ -111,7 +125,7 @@ def predict(model: LanguageModel, text: Column | str) -> Column:
                     presence(text, row)
                 found = (x @ model.weights) / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
                 for text, row in zip(part, found):
-                    known = len(row) > 0 and _LETTER.search(text) is not None
+                    known = len(row) > 0 and has_letter(text)
                     names.append(model.languages[int(row.argmax())] if known else UNKNOWN)
                     scores.append(float(np.clip((row.max() + 1) / 2, 0, 1)) if known else 0.0)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])

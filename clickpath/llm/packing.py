@@ -115,6 +115,23 @@ def pack_documents(
     )
 
 
+def with_texts(
+    packed: DataFrame, docs: DataFrame, capacity: int = SEQUENCE_CHARS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Add each piece's ``text`` to the result of ``pack_documents``; ids of ``docs`` must be unique.
+
+    Documents are cut before they meet their places, so no row holds more than a piece.
+    """
+    text = whole_text(text_column)
+    last = F.greatest(F.lit(0), F.ceil(F.length(text) / capacity).cast("int") - 1)
+    pieces = docs.select(
+        F.col(id_column).cast("long").alias("_id"), text.alias("_text"), F.explode(F.sequence(F.lit(0), last)).alias("_piece")
+    )
+    pieces = pieces.withColumn("text", F.substring("_text", F.col("_piece") * capacity + 1, F.lit(capacity))).drop("_text")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("piece") == F.col("_piece"))
+    return packed.join(pieces, same).drop("_id", "_piece")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the documents of a folder."""
     return pack_documents(documents(spark, folder))

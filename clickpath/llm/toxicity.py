@@ -154,11 +154,13 @@ def fit_chain(
         .sort_by("labelled_id")
     )
     take = lambda c: [np.asarray(v.values) for v in rows[c]]
+    labelled = [rows[f"is_{i}"].to_numpy().astype(int) for i in range(len(categories))]
     data = _Sample(rows["words"].to_numpy(), take("features"), take("counts"))
+    del rows  # the driver needs the room for fitting
     fold = np.arange(data.size) % FOLDS
     earlier, chain = np.zeros((data.size, 0)), []
     for i in range(len(categories)):
-        y = rows[f"is_{i}"].to_numpy().astype(int)
+        y = labelled[i]
         unseen = np.zeros(data.size)
         if min((y == 0).sum(), (y == 1).sum()) < 2 * FOLDS:
             model = Linear(np.zeros(FEATURES), np.zeros(i), -30.0)

@@ -72,12 +72,24 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     model = language.fit(docs.where("doc_id < 60"))
     rest = docs.where("doc_id >= 60").select("lang", language.predict(model, "text").alias("p")).collect()
     assert all(r.lang == r.p.lang and 0.5 < r.p.score <= 1 for r in rest)
-    odd = table(spark, [None, "", "123 !", "thing"]).select(language.predict(model, "text").alias("p")).collect()
-    assert [r.p.lang for r in odd] == ["und", "und", "und", "cc"]
+    odd = table(spark, [None, "", "123 !", "½ 10² ①", "² thing"]).select(language.predict(model, "text").alias("p")).collect()
+    assert [r.p.lang for r in odd] == ["und", "und", "und", "und", "cc"]
     none = language.fit(docs.limit(0))
     assert table(spark, ["word"]).select(language.predict(none, "text").alias("p")).first().p.lang == "und"
 
 
+def test_many_languages_are_learnt(spark):
+    """A hundred made-up languages, each with syllables of its own."""
+    rnd = random.Random(7)
+    sounds = [["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)] for _ in range(100)]
+    text = lambda k: " ".join("".join(rnd.choices(sounds[k], k=3)) for _ in range(20))
+    rows = [(i, text(i % 100), f"l{i % 100:02d}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+    model = language.fit(docs.where("doc_id < 1500"))
+    rest = docs.where("doc_id >= 1500").select("lang", language.predict(model, "text").alias("p")).collect()
+    assert len(model.languages) == 100 and sum(r.lang == r.p.lang for r in rest) > 0.95 * len(rest)
+
+
 def labelled(spark):
     """Made-up comments; the insulting ones hold a made-up slur."""
     rnd = random.Random(8)
@@ -159,6 +171,9 @@ def test_packing_places_every_character_once(spark, capacity):
         assert bin_.length.sum() == bin_.sequence_length.iloc[0] <= capacity
         known = [source[i] for i in bin_.doc_id if source[i]]
         assert len(known) == len(set(known)) and not {200, 201} <= set(bin_.doc_id)
+    texts = {i: t or "" for i, t, _ in rows}
+    placed = packing.with_texts(packing.pack_documents(docs, capacity), docs, capacity).collect()
+    assert len(placed) == len(packed) and all(r.text == texts[r.doc_id][r.start : r.start + r.length] for r in placed)
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
