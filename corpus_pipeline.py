@@ -34,8 +34,8 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every character that is left gets its place in a training sequence."""
-    return packing.pack_documents(docs)
+    """Every character that is left gets its place in a training sequence; each piece comes with its text."""
+    return packing.with_texts(packing.pack_documents(docs), docs)
 
 
 STAGES = [
