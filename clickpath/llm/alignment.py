@@ -6,8 +6,9 @@ piece spelt out in bytes has no span of its own.  Such tokens are placed by the
 Where tokens of both end at the same byte, the text is cut into groups; tokens of the two that share a
 byte are linked.
 
-Both tokenizers start afresh at a space after a word, so each distinct word of a task is aligned once,
-and a text's alignment is put together from its words.
+Both tokenizers start afresh at a space after other text and where a letter or digit is followed by another
+character.  Each distinct part between such places is aligned once in a task, and a text's alignment is put
+together from its parts.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from clickpath.llm.frames import documents, stored, whole_text
 from clickpath.llm.pieces import MARK, default_model, load_tokenizer
 
 BYTE_MODEL_FILE = "byte_bpe_50k.json"
-# From a space after a word up to the next one.
-SPACED_WORD = re.compile(r"\s+\S*(?:[^\S ]\s*\S*)*")
-# Characters of the words whose alignment a task keeps at hand (up to twice as many).
+# White space, then anything but letters and digits up to a space, then letters and digits.
+PART = re.compile(r"(?!\Z)\s*(?:[^\w\s]|_|[^\S ]\s*)*[^\W_]*")
+# Stands before parts that do not start with a space.
+FILLER = " a"
+# Characters of the parts whose alignment a task keeps at hand (up to twice as many).
 KEPT_CHARS = 2_000_000
 # Rows handed back to Spark at a time.
 BATCH_ROWS = 500
@@ -78,14 +81,14 @@ def byte_ends(spans: list[tuple[int, int]], contents: np.ndarray, at: np.ndarray
     return np.where(last < 0, decoded, coarse[last] + decoded - decoded[last])
 
 
-# A word's groups as text, its links as packed numbers, and its numbers of byte-level tokens and pieces.
-Word = tuple[str, bytes, int, int]
+# A part's groups as text, its links as packed numbers, and its numbers of byte-level tokens and pieces.
+Part = tuple[str, bytes, int, int]
 
 
 class Aligner:
-    """Two tokenizers, and a table of the words that they have aligned.
+    """Two tokenizers, and a table of the parts of texts that they have aligned.
 
-    A full table becomes the older one, from which words still in use are taken over.
+    A full table becomes the older one, from which parts still in use are taken over.
     """
 
     def __init__(self, byte_model: str, piece_model: str):
@@ -100,8 +103,11 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)
         ]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
-        self.known: dict[str, Word | None] = {}
-        self.older: dict[str, Word | None] = {}
+        reserved = lambda i: self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i)
+        pairs = (p[k : k + 2] for i, p in enumerate(pieces) if not reserved(i) for k in range(len(p) - 1))
+        self.crossing = {pair for pair in pairs if pair[0].isalnum() and not pair[1].isalnum()}
+        self.known: dict[str, Part | None] = {}
+        self.older: dict[str, Part | None] = {}
         self.known_chars = 0
 
     def pieces(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
@@ -112,17 +118,24 @@ class Aligner:
         spans = [(start + 1, end + 1) for start, end in found["offsets"]]
         return found["ids"], [(0, spans[0][1]), *spans[1:]]
 
-    def align(self, words: list[str]) -> list[Word | None]:
-        """Align words that start with a space and, but for the last one, end with another character.
+    def parts(self, text: str) -> list[str]:
+        """The parts of a text with a space in front; the whole text if it may hold a piece that crosses parts."""
+        if not text:
+            return []
+        return [" " + text] if any(pair in text for pair in self.crossing) else PART.findall(" " + text)
 
-        They are tokenized as one text.  A word is None if the tokens do not spell it.
+    def align(self, parts: list[str]) -> list[Part | None]:
+        """Align parts of texts, of which only the last one may end with white space.
+
+        They are tokenized as one text.  A part is None if the tokens do not spell it.
         """
-        text = "".join(words)
+        framed = [x for part in parts for x in ((part,) if part[0] == " " else (FILLER, part))]
+        text = "".join(framed)
         data = text.encode()
         found = self.a.encode(text, add_special_tokens=False)
         a_ids, (b_ids, b_spans) = found.ids, self.pieces(text)
         if not data == b"".join(map(self.a_bytes.__getitem__, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b_ids)):
-            return [None] if len(words) == 1 else [x for w in words for x in self.align([w])]
+            return [None] if len(parts) == 1 else [x for part in parts for x in self.align([part])]
         code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         at = np.cumsum(np.append(0, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)))
         a, b = np.array(a_ids), np.array(b_ids)
@@ -141,32 +154,33 @@ class Aligner:
             f"{a_text[i]}|{b_text[k]}" if j - i == 1 == l - k else f"{','.join(a_text[i:j])}|{','.join(b_text[k:l])}"
             for i, j, k, l in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])
         ]
-        last = at[np.cumsum(list(map(len, words)))]
+        last = at[np.cumsum(list(map(len, framed)))]
         g, n = ([0, *(np.searchsorted(x, last) + 1).tolist()] for x in (ends[both], ends))
-        return [
-            (";".join(groups[i:j]), links[8 * k : 8 * l], a_cuts[j] - a_cuts[i], b_cuts[j] - b_cuts[i])
-            for i, j, k, l in zip(g, g[1:], n, n[1:])
-        ]
-
-    def look_up(self, texts: list[list[str]]) -> list[list[Word | None]]:
-        """The alignment of every word of some texts; those not known yet are aligned together."""
+        found = {
+            part: (";".join(groups[i:j]), links[8 * k : 8 * l], a_cuts[j] - a_cuts[i], b_cuts[j] - b_cuts[i])
+            for part, i, j, k, l in zip(framed, g, g[1:], n, n[1:])
+        }
+        return [found[part] for part in parts]
+
+    def look_up(self, texts: list[list[str]]) -> list[list[Part | None]]:
+        """The alignment of every part of some texts; those not known yet are aligned together."""
         if self.known_chars > KEPT_CHARS:
             self.older, self.known, self.known_chars = self.known, {}, 0
         new = set().union(*texts) - self.known.keys()
         again = new & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        apart = [w for w in new - again if w[-1].isspace() or MARK in w]
-        joined = sorted(new - again - set(apart))
+        self.known.update((part, self.older[part]) for part in again)
+        apart = {part for part in new - again if part[-1].isspace() or MARK in part}
+        joined = sorted(new - again - apart)
         if joined:
             self.known.update(zip(joined, self.align(joined)))
-        self.known.update((w, self.align([w])[0]) for w in apart)
+        self.known.update((part, self.align([part])[0]) for part in apart)
         self.known_chars += sum(map(len, new))
-        return [list(map(self.known.__getitem__, words)) for words in texts]
+        return [list(map(self.known.__getitem__, parts)) for parts in texts]
 
 
 @lru_cache(maxsize=1)
 def _aligner(byte_model: str, piece_model: str) -> Aligner:
-    """The tokenizers and word table of a Python process, which its later tasks go on with."""
+    """The tokenizers and table of parts of a Python process, which its later tasks go on with."""
     return Aligner(byte_model, piece_model)
 
 
@@ -182,7 +196,7 @@ def align(text: Column | str, byte_model: str | None = None, piece_model: str |
 
     def aligned(texts: pa.Array, aligner: Aligner) -> pa.Array:
         rows = []
-        for found in aligner.look_up([SPACED_WORD.findall(" " + t) if t else [] for t in texts.to_pylist()]):
+        for found in aligner.look_up([aligner.parts(t or "") for t in texts.to_pylist()]):
             if not found or None in found:
                 rows.append((0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int32)))
                 continue
