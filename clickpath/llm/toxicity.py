@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,7 @@ FEATURES = 1 << 16
 SELECTED_FEATURES = 600
 LEAST_DOCUMENTS = 3  # training documents a feature must occur in
 RIDGE = 0.3
+SLICE = 1 << 19  # feature counts summed at a time
 # Share of documents without the category that the decision threshold lets through in training.
 FALSE_ALARMS = 0.002
 # Words whose scores a task keeps at hand.
@@ -82,6 +83,15 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def _summed(keys: np.ndarray, size: int, weights: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """The sum of the weights of each key below ``size``, worked out a slice at a time to spare memory."""
+    total = np.zeros(size)
+    for start in range(0, len(keys), SLICE):
+        part = slice(start, start + SLICE)
+        total += np.bincount(keys[part], weights(part), size)
+    return total
+
+
 class _Sample:
     """The training documents' scaled feature counts, as one sparse matrix by rows."""
 
@@ -95,34 +105,36 @@ class _Sample:
         self.columns = np.concatenate([np.zeros(0, np.int32), *(f[k] for f, k in zip(features, common))])
         self.values = np.concatenate([np.zeros(0, np.float32), *(c[k] for c, k in zip(counts, common))])
         scale = (1 / np.sqrt(np.maximum(words, 1))).astype(np.float32)
-        self.values = self.values * scale[self.rows] * self.rarity[self.columns]
+        self.values *= scale[self.rows]
+        self.values *= self.rarity[self.columns]
         self.size = len(words)
 
     def fit(self, y: np.ndarray, chosen: np.ndarray, earlier: np.ndarray) -> Linear:
         """Fit on the chosen rows, with the features that tell the classes apart best."""
         sums = []
         for k in (0, 1):
-            take = (chosen & (y == k))[self.rows]
-            n = max(1, (chosen & (y == k)).sum())
-            mean = np.bincount(self.columns[take], self.values[take], FEATURES) / n
-            square = np.bincount(self.columns[take], self.values[take] ** 2, FEATURES) / n
+            own = chosen & (y == k)
+            n = max(1, own.sum())
+            mean = _summed(self.columns, FEATURES, lambda s: self.values[s] * own[self.rows[s]]) / n
+            square = _summed(self.columns, FEATURES, lambda s: self.values[s] ** 2 * own[self.rows[s]]) / n
             sums.append((mean, (square - mean**2 + 1e-3) / n))
         apart = np.abs(sums[1][0] - sums[0][0]) / np.sqrt(sums[0][1] + sums[1][1])
         best = np.sort(np.argsort(-apart, kind="stable")[:SELECTED_FEATURES])
-        place = np.full(FEATURES, -1)
+        place = np.full(FEATURES, -1, np.int32)
         place[best] = np.arange(len(best))
-        take = place[self.columns] >= 0
-        x = np.zeros((self.size, len(best)))
+        take = np.flatnonzero(place[self.columns] >= 0)
+        x = np.zeros((self.size, len(best) + earlier.shape[1] + 1))
         x[self.rows[take], place[self.columns[take]]] = self.values[take]
-        x = np.hstack([x, earlier, np.ones((self.size, 1))])
-        w = _logistic(x[chosen], y[chosen].astype(float))
+        x[:, len(best) : -1], x[:, -1] = earlier, 1
+        x = x[chosen]
+        w = _logistic(x, y[chosen].astype(float))
         weights = np.zeros(FEATURES)
         weights[best] = w[: len(best)]
         return Linear(weights, w[len(best) : -1], float(w[-1]))
 
     def score(self, model: Linear, earlier: np.ndarray) -> np.ndarray:
         return (
-            np.bincount(self.rows, self.values * model.weights[self.columns], self.size)
+            _summed(self.rows, self.size, lambda s: self.values[s] * model.weights[self.columns[s]])
             + earlier @ model.earlier
             + model.bias
         )
@@ -151,12 +163,14 @@ def fit_chain(
         .select("*", "x.*")
         .drop("x")
         .toArrow()
-        .sort_by("labelled_id")
     )
-    take = lambda c: [np.asarray(v.values) for v in rows[c]]
-    labelled = [rows[f"is_{i}"].to_numpy().astype(int) for i in range(len(categories))]
-    data = _Sample(rows["words"].to_numpy(), take("features"), take("counts"))
+    order = np.argsort(rows["labelled_id"].to_numpy(), kind="stable")
+    lists = lambda c: [np.asarray(v.values) for v in rows[c]]
+    take = lambda c: list(map(lists(c).__getitem__, order))
+    labelled = [rows[f"is_{i}"].to_numpy()[order].astype(int) for i in range(len(categories))]
+    data = _Sample(rows["words"].to_numpy()[order], take("features"), take("counts"))
     del rows  # the driver needs the room for fitting
+    pa.default_memory_pool().release_unused()
     fold = np.arange(data.size) % FOLDS
     earlier, chain = np.zeros((data.size, 0)), []
     for i in range(len(categories)):
