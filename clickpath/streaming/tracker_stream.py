@@ -8,8 +8,11 @@ inside each task and then meet the customer's state, which Spark keeps in its ow
 The watermark trails the latest arrival by the lateness bound, so every later on-time event lies
 at or after it.  What lies before it is final: a session whose end plus the timeout has been
 passed is emitted once and leaves the state, and so do the gaps of a passed bucket.  The state
-therefore holds a customer's open sessions, not their history, and the result after the end of
-input equals the batch result over the same on-time events.
+therefore holds a customer's open sessions, not their history.
+
+What has been read so far is what was emitted plus what is open, which Spark's state reader gives.
+After any run it equals the batch result over the same on-time events, and the input needs no
+closing event: the next run goes on where this one ended.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from clickpath.operators import purchases as P
 from clickpath.operators.clean import clean_events
 from clickpath.operators.timeline import bucket_start
 from clickpath.schema import TRACKER_EVENT
+from clickpath.sources import store
 
 # Spans of a customer's events; times are epoch microseconds.
 SPAN = "customer_id STRING, bucket BIGINT, start BIGINT, end BIGINT, events BIGINT, purchase BIGINT, purchases BIGINT"
@@ -44,9 +48,8 @@ SESSION = "customer_id STRING, session_id INT, start BIGINT, end BIGINT, events
 GAP = "gap BIGINT, weight BIGINT"
 # The number of sessions closed so far (or the end of the latest passed bucket), and the open spans.
 STATE = "passed BIGINT, open ARRAY<ARRAY<BIGINT>>"
-# The latest year that pandas can hold as a time.
-END_OF_INPUT = "2262-01-01 00:00:00"
-LAST_EVENT = '{"customer-id": 0, "ip": "", "timestamp": "2262-04-01T00:00:00"}'
+# Places in an open span.
+START, END, EVENTS, PURCHASE, PURCHASES = range(1, 6)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +128,9 @@ class TrackerStream:
 
     ``root`` holds the checkpoints and every output, each under ``<name>/batch=<id>``, which a
     batch replayed after a restart overwrites: ``late`` (side output), ``sessions`` (closed
-    sessions), ``metrics`` (the two medians after each batch) and ``gaps`` (each batch's share of
-    the histogram).  Exact medians need every value, so ``metrics`` reads the closed sessions
-    again after each batch; the other outputs cost only what arrives and what is open.
+    sessions), ``metrics`` (the two medians over the closed sessions after each batch) and ``gaps``
+    (each batch's share of the histogram).  Exact medians need every value, so ``metrics`` reads the
+    closed sessions again after each batch; the other outputs cost only what arrives and what is open.
     """
 
     def __init__(
@@ -165,20 +168,6 @@ class TrackerStream:
         for query in queries:
             query.awaitTermination()
 
-    def finish(self, source: str) -> None:
-        """End the input: one last event, later than any other, moves the watermark past all open sessions.
-
-        It lies after the watermark itself, so that it never becomes part of a result.
-        """
-        last = self.spark.range(1).select(
-            F.lit(0).cast("long").alias("id"),
-            F.lit("end_of_input").alias("type"),
-            F.from_json(F.lit(LAST_EVENT), TRACKER_EVENT["event"].dataType).alias("event"),
-            F.lit(END_OF_INPUT).cast("timestamp").alias("received_at"),
-        )
-        last.write.mode("append").parquet(source)
-        self.run(source)
-
     def _by_customer(self, events: DataFrame, width: int, function: Callable, schema: str) -> DataFrame:
         time, bought = epoch_micros(F.col("timestamp")), F.col("event_type") == self.purchase_event
         spans = events.select(
@@ -213,38 +202,67 @@ class TrackerStream:
     def _write_gaps(self, gaps: DataFrame, batch_id: int) -> None:
         self._write("gaps")(histogram(gaps, "gap", weight=F.col("weight")), batch_id)
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+    def _read(self, name: str, schema: str) -> DataFrame:
+        found = store.read_if_written(self.spark, f"{self.root}/{name}", f"{schema}, batch BIGINT")
+        return self.spark.createDataFrame([], f"{schema}, batch BIGINT") if found is None else found
+
+    def _open(self, name: str) -> DataFrame:
+        """``customer_id, passed, open`` for every customer, as the latest batch left them."""
+        if store.read_if_written(self.spark, f"{self.root}/{name}", "batch BIGINT") is None:
+            return self.spark.createDataFrame([], f"customer_id STRING, {STATE}")
+        state = self.spark.read.format("statestore").load(f"{self.root}/checkpoints/{name}")
+        return state.select("key.customer_id", "value.groupState.*")
 
     def _closed(self) -> DataFrame:
-        duration = F.col("end") - F.col("start")
-        return self._read("sessions").select(
-            "customer_id",
-            "session_id",
-            from_epoch_micros(F.col("start")).alias("session_start"),
-            from_epoch_micros(F.col("end")).alias("session_end"),
-            duration.alias("duration_micros"),
-            micros_to_minutes(duration).alias("duration_minutes"),
-            F.col("events").alias("event_count"),
-            from_epoch_micros(F.col("purchase")).alias("purchase_time"),
-            F.col("purchases").alias("purchase_count"),
-            "batch",
-        )
+        return _as_sessions(self._read("sessions", SESSION))
+
+    def _all_sessions(self) -> DataFrame:
+        """The closed sessions and those still open."""
+        number = (F.coalesce("passed", F.lit(0)) + F.col("pos") + 1).cast("int").alias("session_id")
+        places = dict(start=START, end=END, events=EVENTS, purchase=PURCHASE, purchases=PURCHASES)
+        still = self._open("sessions").select("customer_id", "passed", F.posexplode("open").alias("pos", "span"))
+        still = still.select("customer_id", number, *(F.col("span")[i].alias(n) for n, i in places.items()))
+        return self._closed().unionByName(_as_sessions(still.withColumn("batch", F.lit(None).cast("long"))))
 
     def sessions(self) -> DataFrame:
-        """Every session closed so far."""
-        return self._closed().select(
+        """Every session so far; those that ended last may still grow."""
+        return self._all_sessions().select(
             "customer_id", "session_id", "session_start", "session_end", "duration_minutes", "event_count"
         )
 
     def metrics(self) -> DataFrame:
-        """The two order metrics after the latest batch."""
-        return self._read("metrics").orderBy(F.col("batch").desc()).limit(1).drop("batch")
+        """The two order metrics over every session so far."""
+        buyers = P.with_first_purchase(self._all_sessions()).where(F.col("first_purchase_time").isNotNull())
+        return P.order_metrics_from_sessions(buyers)
 
     def gap_histogram(self) -> DataFrame:
-        """The gap histogram over all batches."""
-        bins = self._read("gaps").groupBy("bin", "lower_minutes", "upper_minutes")
+        """The gap histogram over all events so far."""
+        before = lambda i: F.when(i == 0, F.col("passed")).otherwise(F.get("open", i - 1)[END])
+        gaps = lambda b, i: F.array(
+            F.struct((b[START] - before(i)).alias("gap"), F.lit(1).cast("long").alias("weight")),
+            F.struct(F.lit(0).cast("long").alias("gap"), (b[EVENTS] - 1).alias("weight")),
+        )
+        still = self._open("gaps").select(F.explode(F.flatten(F.transform("open", gaps))).alias("g")).select("g.*")
+        still = histogram(still.where("gap is not null"), "gap", weight=F.col("weight"))
+        passed = self._read("gaps", "bin INT, lower_minutes DOUBLE, upper_minutes DOUBLE, frequency BIGINT").drop("batch")
+        bins = passed.unionByName(still).groupBy("bin", "lower_minutes", "upper_minutes")
         return bins.agg(F.sum("frequency").alias("frequency"))
 
     def late_events(self) -> DataFrame:
-        return self._read("late").drop("batch")
+        return self.spark.read.parquet(f"{self.root}/late").drop("batch")
+
+
+def _as_sessions(spans: DataFrame) -> DataFrame:
+    duration = F.col("end") - F.col("start")
+    return spans.select(
+        "customer_id",
+        "session_id",
+        from_epoch_micros(F.col("start")).alias("session_start"),
+        from_epoch_micros(F.col("end")).alias("session_end"),
+        duration.alias("duration_micros"),
+        micros_to_minutes(duration).alias("duration_minutes"),
+        F.col("events").alias("event_count"),
+        from_epoch_micros(F.col("purchase")).alias("purchase_time"),
+        F.col("purchases").alias("purchase_count"),
+        "batch",
+    )

@@ -30,7 +30,7 @@ def r(x):
 
 
 def _batches():
-    """Three arrival batches; event 6 arrives two hours late and joins no session."""
+    """Three arrival batches; event 6 arrives two hours late and joins no session, 8 and 9 lie far in the future."""
     t = dt.datetime(2026, 3, 2, 10, 0)
     b1 = [_event(1, 1, t, r(t)), _event(2, 1, t + dt.timedelta(minutes=8), r(t + dt.timedelta(minutes=8)))]
     t2 = t + dt.timedelta(hours=3)
@@ -41,6 +41,7 @@ def _batches():
     ]
     t3 = t2 + dt.timedelta(hours=4)
     b3 = [_event(6, 1, t + dt.timedelta(minutes=12), r(t3)), _event(7, 2, t3, r(t3))]
+    b3 += [_event(8, 2, dt.datetime(2300, 1, 1), r(t3)), _event(9, 3, dt.datetime(9999, 12, 31, 23, 59), r(t3))]
     return [b1, b2, b3]
 
 
@@ -51,15 +52,22 @@ def test_tracker_stream_equals_batch(spark):
     batches = _batches()
     for i, b in enumerate(batches):
         spark.createDataFrame(b, TRACKER_EVENT).repartition(1).write.mode("append").parquet(source)
-        if i != 1:
-            ts.run(source)
-    ts.finish(source)
-    on_time = clean_events(spark.createDataFrame([e for b in batches for e in b if e[0] != 6], TRACKER_EVENT))
-    expected = S.session_summary(on_time).collect()
-    assert_same_rows(ts.sessions().collect(), expected)
+        if i == 1:
+            continue
+        ts.run(source)
+        # The result is right after every run, whether or not more events follow.
+        so_far = [e for b in batches[: i + 1] for e in b if e[0] != 6]
+        on_time = clean_events(spark.createDataFrame(so_far, TRACKER_EVENT))
+        assert_same_rows(ts.sessions().collect(), S.session_summary(on_time).collect())
+        assert_same_rows(ts.metrics().collect(), P.order_metrics(on_time).collect())
+        assert_same_rows(ts.gap_histogram().collect(), G.gap_histogram(on_time).collect())
     assert [r["id"] for r in ts.late_events().collect()] == [6]
-    assert_same_rows(ts.metrics().collect(), P.order_metrics(on_time).collect())
-    assert_same_rows(ts.gap_histogram().collect(), G.gap_histogram(on_time).collect())
+
+
+def test_nothing_read_yet(spark):
+    ts = TrackerStream(spark, f"{shared_dir(spark)}/clickpath-tests/{uuid.uuid4().hex}")
+    assert ts.sessions().count() == 0 and sum(r["frequency"] for r in ts.gap_histogram().collect()) == 0
+    assert [tuple(r) for r in ts.metrics().collect()] == [(None, None)]
 
 
 def test_feed_stream_keeps_each_id_once(spark):
