@@ -2,11 +2,14 @@
 
 Lines arrive as files of ``file, line_no, value`` rows, in landed order.  Each
 micro-batch classifies its lines exactly as the batch ingest does, writes rejected lines
-with their reason to the quarantine, and appends kept events whose id has not been
-kept before: within a batch the earliest file in landed order (then the smallest line
-number) wins, and ids kept by earlier batches are dropped.  Outputs are written per batch
-id with ``overwrite`` and earlier batches are read by id, so a batch replayed after a
-restart from the checkpoint gives the same result and nothing is kept twice.
+with their reason to the quarantine, and keeps one event per id: the one from the earliest
+file in landed order, then with the smallest line number.
+
+A second stream reads these candidates and appends those whose id is new.  The ids seen so far
+are in its state store, split by id over the executors, so a batch costs what it brings and never
+reads earlier events.  It runs to its end after each batch of candidates, in which an id has one event;
+the order in which Spark reads rows therefore cannot change which event stays.  A batch replayed
+after a restart from the checkpoint offers the same candidates again, and they are no longer new.
 """
 
 from __future__ import annotations
@@ -63,17 +66,19 @@ class FeedStream:
             kept = feed.kept_line_events(classified).join(self.manifest, "file", "left")
             kept = kept.withColumn("_rank", F.struct(load_order(kept).alias("o"), F.col("line_no").alias("l")))
             first = kept.groupBy("id").agg(F.min("_rank").alias("_rank"))
-            winners = kept.join(first, ["id", "_rank"], "left_semi")
-            earlier = self._kept_before(batch_id)
-            fresh = winners if earlier is None else winners.join(earlier.select("id"), "id", "left_anti")
-            self._write(fresh.select(*KEPT.fieldNames()), "events", batch_id)
+            winners = kept.join(first, ["id", "_rank"], "left_semi").select(*KEPT.fieldNames())
+            # A replay adds the same rows again and touches no file that the second stream may have planned.
+            store.write_parquet(winners, f"{self.root}/candidates", "append")
         finally:
             classified.unpersist()
+        self._append_new()
 
-    def _kept_before(self, batch_id: int) -> DataFrame | None:
-        schema = T.StructType([*KEPT.fields, T.StructField("batch", T.LongType())])
-        kept = store.read_if_written(self.spark, f"{self.root}/events", schema)
-        return None if kept is None else kept.where(F.col("batch") < batch_id)
+    def _append_new(self) -> None:
+        """Append the candidates not yet looked at whose id no earlier batch kept."""
+        new = self.spark.readStream.schema(KEPT).parquet(f"{self.root}/candidates").dropDuplicates(["id"])
+        writer = new.writeStream.foreachBatch(lambda df, batch_id: self._write(df, "events", batch_id))
+        writer = writer.option("checkpointLocation", f"{self.root}/checkpoint_ids").trigger(availableNow=True)
+        writer.start().awaitTermination()
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         store.write_parquet(df, f"{self.root}/{name}/batch={batch_id}", "overwrite")

@@ -88,3 +88,18 @@ def test_feed_stream_keeps_each_id_once(spark):
     assert got == [(1, "a"), (2, "a"), (3, "a-retry")]
     assert [r["reason"] for r in fs.quarantine().collect()] == ["malformed"]
     assert fs.events().where(F.col("id") == 3).count() == 1
+
+
+def test_feed_stream_replays_a_batch(spark):
+    """A batch that was processed but not committed before a stop runs again and keeps nothing twice."""
+    root = f"{shared_dir(spark)}/clickpath-tests/{uuid.uuid4().hex}"
+    line = '{"id": %d, "type": "x", "event": {"ip": "1", "customer-id": 7, "timestamp": "2026-03-02T10:00:00"}}'
+    t0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    files = spark.createDataFrame([("b", t0, 2, 0, None), ("a", t0 + dt.timedelta(hours=1), 2, 0, None)], FEED_FILE)
+    batch = spark.createDataFrame([(f, n, line % i) for f in "ab" for n, i in ((1, 1), (2, 2), (3, 1))], FEED_LINE)
+    later = spark.createDataFrame([("a", 9, line % 2), ("a", 10, line % 5)], FEED_LINE)
+    fs = FeedStream(spark, f"{root}/stream", files)
+    for number, lines in enumerate([batch, batch, later]):
+        fs.process(lines, max(0, number - 1))
+    got = sorted((r["id"], r["file"], r["line_no"]) for r in fs.events().collect())
+    assert got == [(1, "b", 1), (2, "b", 2), (5, "a", 10)]
