@@ -8,7 +8,9 @@ inside each task and then meet the customer's state, which Spark keeps in its ow
 The watermark trails the latest arrival by the lateness bound, so every later on-time event lies
 at or after it.  What lies before it is final: a session whose end plus the timeout has been
 passed is emitted once and leaves the state, and so do the gaps of a passed bucket.  The state
-therefore holds a customer's open sessions, not their history.
+therefore holds a customer's open sessions and, until they buy, the lengths of earlier ones.  When
+the session of a first purchase closes, it brings the lengths of all sessions that count for the
+order metrics, so each is counted once and no closed session is read again.
 
 What has been read so far is what was emitted plus what is open, which Spark's state reader gives.
 After any run it equals the batch result over the same on-time events, and the input needs no
@@ -33,9 +35,10 @@ from clickpath.config import (
     PURCHASE_EVENT,
 )
 from clickpath.functions.bins import histogram
+from clickpath.functions.counted_medians import CELLS, COUNTS, cell_counts, counted_medians, value_counts
 from clickpath.functions.timecols import epoch_micros, from_epoch_micros, micros_to_minutes, minutes_to_micros
-from clickpath.operators import purchases as P
 from clickpath.operators.clean import clean_events
+from clickpath.operators.purchases import METRIC_NAMES
 from clickpath.operators.timeline import bucket_start
 from clickpath.schema import TRACKER_EVENT
 from clickpath.sources import store
@@ -45,11 +48,17 @@ SPAN = "customer_id STRING, bucket BIGINT, start BIGINT, end BIGINT, events BIGI
 MERGES = {"start": "min", "end": "max", "events": "sum", "purchase": "min", "purchases": "sum"}
 ARRIVAL = {"received_at": "max"}
 SESSION = "customer_id STRING, session_id INT, start BIGINT, end BIGINT, events BIGINT, purchase BIGINT, purchases BIGINT"
+# With the session of a customer's first purchase come the lengths of the sessions that led to it.
+CLOSED = f"{SESSION}, counted ARRAY<BIGINT>"
 GAP = "gap BIGINT, weight BIGINT"
 # The number of sessions closed so far (or the end of the latest passed bucket), and the open spans.
 STATE = "passed BIGINT, open ARRAY<ARRAY<BIGINT>>"
+# The lengths of closed sessions before the first purchase; null once the customer has bought.
+SESSION_STATE = f"{STATE}, before ARRAY<BIGINT>"
 # Places in an open span.
 START, END, EVENTS, PURCHASE, PURCHASES = range(1, 6)
+VISITS, MINUTES = 0, 1
+METRICS = dict(zip((VISITS, MINUTES), METRIC_NAMES))
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,35 +83,43 @@ def _merge(spans: list[list], joins: Callable[[list, list], bool]) -> list[list]
     return merged
 
 
-def _arrived(frames: Iterator[pd.DataFrame], state: GroupState) -> tuple[int | None, list[list]]:
-    """The state's first value and all spans of a customer, open and new."""
-    passed, spans = state.get if state.exists else (None, [])
+def _arrived(frames: Iterator[pd.DataFrame], state: GroupState, *first) -> tuple:
+    """The state's first value, all spans of a customer, open and new, and the state's other values (at first, ``first``)."""
+    passed, spans, *rest = state.get if state.exists else (None, [], *first)
     spans = [list(s) for s in spans]
     for frame in [] if state.hasTimedOut else frames:
         for row in frame.astype(object).itertuples(index=False):
             spans.append([None if pd.isna(v) else int(v) for v in row[1:-1]])
-    return passed, spans
+    return passed, spans, *rest
 
 
-def _keep(state: GroupState, passed: int | None, spans: list[list], final_after: int | None) -> None:
-    state.update((passed, spans))
+def _keep(state: GroupState, final_after: int | None, *values) -> None:
+    state.update(values)
     if final_after is not None:
         state.setTimeoutTimestamp(max(final_after // 1000, state.getCurrentWatermarkMs()) + 1)
 
 
 def _close_sessions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, timeout: int) -> Iterator[pd.DataFrame]:
     """The sessions of a customer that no later event can join."""
-    passed, spans = _arrived(frames, state)
+    passed, spans, before = _arrived(frames, state, [])
     sessions, number = _merge(spans, lambda a, b: b[1] - a[2] <= timeout), passed or 0
     watermark = state.getCurrentWatermarkMs() * 1000
     closed = 0
     while closed < len(sessions) and sessions[closed][2] + timeout < watermark:
         closed += 1
-    rows = [(*key, number + i + 1, *s[1:]) for i, s in enumerate(sessions[:closed])]
+    rows = []
+    for session in sessions[:closed]:
+        _, start, end, _, purchase, _ = session
+        number, counted = number + 1, None
+        if before is not None:
+            before = [*before, end - start] if purchase is None or start < purchase else before
+            if purchase is not None:
+                counted, before = before, None
+        rows.append((*key, number, *session[1:], counted))
     still = sessions[closed:]
-    _keep(state, number + closed, still, still[0][2] + timeout if still else None)
+    _keep(state, still[0][2] + timeout if still else None, number, still, before)
     if rows:
-        yield pd.DataFrame(rows, columns=["customer_id", "session_id", *MERGES]).astype({"purchase": "Int64"})
+        yield pd.DataFrame(rows, columns=["customer_id", "session_id", *MERGES, "counted"]).astype({"purchase": "Int64"})
 
 
 def _pass_gaps(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, width: int) -> Iterator[pd.DataFrame]:
@@ -118,7 +135,7 @@ def _pass_gaps(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, wi
         if bucket[3] > 1:
             rows.append((0, bucket[3] - 1))
         end = bucket[2]
-    _keep(state, end, buckets, buckets[0][0] + width if buckets else None)
+    _keep(state, buckets[0][0] + width if buckets else None, end, buckets)
     if rows:
         yield pd.DataFrame(rows, columns=["gap", "weight"])
 
@@ -128,9 +145,10 @@ class TrackerStream:
 
     ``root`` holds the checkpoints and every output, each under ``<name>/batch=<id>``, which a
     batch replayed after a restart overwrites: ``late`` (side output), ``sessions`` (closed
-    sessions), ``metrics`` (the two medians over the closed sessions after each batch) and ``gaps``
-    (each batch's share of the histogram).  Exact medians need every value, so ``metrics`` reads the
-    closed sessions again after each batch; the other outputs cost only what arrives and what is open.
+    sessions), ``metrics`` (the two medians over the closed sessions after each batch, with
+    ``counts`` and ``cells``, from which they are read) and ``gaps`` (each batch's share of the
+    histogram).  Every output costs what arrives and what is open; the medians also read the values
+    close to the middle.
     """
 
     def __init__(
@@ -159,16 +177,16 @@ class TrackerStream:
         if "late" in self.outputs:
             queries.append(self._start(cleaned.where(late), "late", self._write("late")))
         if "sessions" in self.outputs or "metrics" in self.outputs:
-            closed = self._by_customer(on_time, self.timeout, partial(_close_sessions, timeout=self.timeout), SESSION)
+            closed = self._by_customer(on_time, self.timeout, partial(_close_sessions, timeout=self.timeout), CLOSED, SESSION_STATE)
             queries.append(self._start(closed, "sessions", self._write_sessions))
         if "gaps" in self.outputs:
             width = HISTOGRAM_BIN_MICROS
-            gaps = self._by_customer(on_time, width, partial(_pass_gaps, width=width), GAP)
+            gaps = self._by_customer(on_time, width, partial(_pass_gaps, width=width), GAP, STATE)
             queries.append(self._start(gaps, "gaps", self._write_gaps))
         for query in queries:
             query.awaitTermination()
 
-    def _by_customer(self, events: DataFrame, width: int, function: Callable, schema: str) -> DataFrame:
+    def _by_customer(self, events: DataFrame, width: int, function: Callable, schema: str, state: str) -> DataFrame:
         time, bought = epoch_micros(F.col("timestamp")), F.col("event_type") == self.purchase_event
         spans = events.select(
             "customer_id",
@@ -182,7 +200,7 @@ class TrackerStream:
         ).mapInArrow(_combine, f"{SPAN}, received_at TIMESTAMP")
         spans = spans.withWatermark("received_at", f"{round(self.lateness * 60_000)} milliseconds")
         return spans.groupBy("customer_id").applyInPandasWithState(
-            function, schema, STATE, "append", GroupStateTimeout.EventTimeTimeout
+            function, schema, state, "append", GroupStateTimeout.EventTimeTimeout
         )
 
     def _start(self, stream: DataFrame, name: str, sink: Callable[[DataFrame, int], None]):
@@ -195,9 +213,16 @@ class TrackerStream:
     def _write_sessions(self, closed: DataFrame, batch_id: int) -> None:
         self._write("sessions")(closed, batch_id)
         if "metrics" in self.outputs:
-            sessions = self._closed().where(F.col("batch") <= batch_id)
-            buyers = P.with_first_purchase(sessions).where(F.col("first_purchase_time").isNotNull())
-            self._write("metrics")(P.order_metrics_from_sessions(buyers), batch_id)
+            counted = self.spark.read.schema(CLOSED).parquet(f"{self.root}/sessions/batch={batch_id}")
+            self._write("counts")(value_counts(_order_values(counted)), batch_id)
+            counts = self._read("counts", COUNTS).where(F.col("batch") <= batch_id)
+            cells = cell_counts(counts.where(F.col("batch") == batch_id))
+            if batch_id > 0:
+                earlier = self.spark.read.schema(CELLS).parquet(f"{self.root}/cells/batch={batch_id - 1}")
+                cells = cell_counts(cells.unionByName(earlier))
+            self._write("cells")(cells, batch_id)
+            cells = self.spark.read.schema(CELLS).parquet(f"{self.root}/cells/batch={batch_id}")
+            self._write("metrics")(counted_medians(cells, counts, METRICS), batch_id)
 
     def _write_gaps(self, gaps: DataFrame, batch_id: int) -> None:
         self._write("gaps")(histogram(gaps, "gap", weight=F.col("weight")), batch_id)
@@ -207,9 +232,9 @@ class TrackerStream:
         return self.spark.createDataFrame([], f"{schema}, batch BIGINT") if found is None else found
 
     def _open(self, name: str) -> DataFrame:
-        """``customer_id, passed, open`` for every customer, as the latest batch left them."""
+        """``customer_id`` and the state of every customer, as the latest batch left it."""
         if store.read_if_written(self.spark, f"{self.root}/{name}", "batch BIGINT") is None:
-            return self.spark.createDataFrame([], f"customer_id STRING, {STATE}")
+            return self.spark.createDataFrame([], f"customer_id STRING, {SESSION_STATE}")
         state = self.spark.read.format("statestore").load(f"{self.root}/checkpoints/{name}")
         return state.select("key.customer_id", "value.groupState.*")
 
@@ -231,9 +256,17 @@ class TrackerStream:
         )
 
     def metrics(self) -> DataFrame:
-        """The two order metrics over every session so far."""
-        buyers = P.with_first_purchase(self._all_sessions()).where(F.col("first_purchase_time").isNotNull())
-        return P.order_metrics_from_sessions(buyers)
+        """The two order metrics over every session so far; needs the ``metrics`` output."""
+        cells, counts = self._read("cells", CELLS), self._read("counts", COUNTS).drop("batch")
+        latest = cells.agg(F.max("batch")).first()[0]
+        cells = cells.where(F.col("batch") == F.lit(latest)).drop("batch")
+        # Of customers whose first purchase lies in an open session, the sessions up to it count too.
+        bought = F.array_min(F.transform("open", lambda s: s[PURCHASE]))
+        leading = F.filter("open", lambda s: s[START] < F.col("bought"))
+        lengths = F.concat("before", F.transform(leading, lambda s: s[END] - s[START]))
+        still = self._open("sessions").withColumn("bought", bought).where("before is not null and bought is not null")
+        still = value_counts(_order_values(still.select(lengths.alias("counted"))))
+        return counted_medians(cells.unionByName(cell_counts(still)), counts.unionByName(still), METRICS)
 
     def gap_histogram(self) -> DataFrame:
         """The gap histogram over all events so far."""
@@ -252,6 +285,14 @@ class TrackerStream:
         return self.spark.read.parquet(f"{self.root}/late").drop("batch")
 
 
+def _order_values(buyers: DataFrame) -> DataFrame:
+    """``metric, value``: the visits of each buyer, and the minutes of each of them, from the ``counted`` lengths."""
+    some = buyers.where(F.size("counted") > 0)
+    visits = some.select(F.lit(VISITS).alias("metric"), F.size("counted").cast("double").alias("value"))
+    length = some.select(F.explode("counted").alias("micros"))
+    return visits.unionByName(length.select(F.lit(MINUTES).alias("metric"), micros_to_minutes(F.col("micros")).alias("value")))
+
+
 def _as_sessions(spans: DataFrame) -> DataFrame:
     duration = F.col("end") - F.col("start")
     return spans.select(
