@@ -46,6 +46,25 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def time_to_first_purchase(events: DataFrame) -> DataFrame:
+    """What share of customers has bought within so many days of their first event, one row per day with a first purchase.
+
+    Customers who have not bought yet count as long as they could be watched: until the latest event
+    of all.  This is the Kaplan-Meier estimate.
+    """
+    time = F.col("timestamp")
+    customers = events.groupBy("customer_id").agg(
+        F.min(time).alias("since"), F.min(F.when(F.col("event_type") == PURCHASE_EVENT, time)).alias("bought")
+    )
+    until = F.coalesce("bought", events.agg(F.max(time)).scalar())
+    day = F.floor(micros_between(F.col("since"), until) / MICROS_PER_DAY).cast("int")
+    days = customers.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("customers"), F.count("bought").alias("purchases"))
+    # There is one row per day from here on.
+    days = days.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("day")))).where("purchases > 0")
+    waiting = F.product(1 - F.col("purchases") / F.col("at_risk")).over(Window.orderBy("day"))
+    return days.select("day", "at_risk", "purchases", (1 - waiting).alias("purchased_share"))
+
+
 def _behaviour(events: DataFrame, moments: dict[str, Column], timeout_minutes: float) -> DataFrame:
     """Per customer, the ``FEATURES`` at each moment as an array column, and the number of orders by then.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.config import run_dir
-from clickpath.operators import products, recommend, retention, revenue
+from clickpath.operators import identity, orders, products, recommend, retention, revenue
 from clickpath.plans import tables
 
 
@@ -66,3 +66,28 @@ def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each customer is to order within the next seven days."""
     return retention.purchase_propensity(tables.clean(spark, folder), run_dir(spark, "purchase_propensity"))
+
+
+def identify_anonymous_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events, and anonymous ones given to the only customer of their device."""
+    return identity.identify_anonymous_events(tables.tracker_events(spark, folder))
+
+
+def time_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of customers who have bought so many days after their first event."""
+    return retention.time_to_first_purchase(tables.clean(spark, folder))
+
+
+def order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that each order contained."""
+    return orders.order_items(tables.clean_products(spark, folder))
+
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each product is viewed, put into the cart and ordered."""
+    return orders.product_performance(tables.clean_products(spark, folder))
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer rated by how recently, how often and for how much they ordered."""
+    return orders.customer_value_scores(tables.shop_orders(spark, folder))

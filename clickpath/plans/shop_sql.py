@@ -130,3 +130,81 @@ SELECT cohort_week, CAST(date_diff('day', cohort_week, CAST(date_trunc('week', "
        any_value(customers) AS customers, count(DISTINCT customer_id) AS active_customers,
        count(DISTINCT customer_id) / any_value(customers) AS retention
 FROM clean JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2"""
+
+ANONYMOUS = CLEAN.replace("clean AS", "anonymous AS").replace(
+    """event."customer-id" IS NOT NULL AND event.ip IS NOT NULL""", """event IS NOT NULL AND event."customer-id" IS NULL"""
+)
+
+IDENTIFY_ANONYMOUS_EVENTS_SQL = f"""WITH {CLEAN},{ANONYMOUS},
+owners AS (
+  SELECT ip, user_agent, any_value(customer_id) AS owner FROM clean WHERE ip <> '' AND user_agent <> ''
+  GROUP BY ip, user_agent HAVING count(DISTINCT customer_id) = 1
+),
+everyone AS (
+  SELECT *, FALSE AS was_anonymous FROM clean
+  UNION ALL
+  SELECT a.* REPLACE (owner AS customer_id), TRUE FROM anonymous a JOIN owners USING (ip, user_agent)
+),{sessions_cte(source="everyone")}
+SELECT * FROM sessionized"""
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""WITH {CLEAN},
+customers AS (
+  SELECT min("timestamp") AS since, min("timestamp") FILTER (event_type = 'placed_order') AS bought
+  FROM clean GROUP BY customer_id
+),
+followed AS (
+  SELECT bought, (epoch_us(coalesce(bought, (SELECT max("timestamp") FROM clean))) - epoch_us(since)) // 86400000000 AS day
+  FROM customers
+),
+days AS (
+  SELECT day, (SELECT count(*) FROM followed l WHERE l.day >= d.day) AS at_risk, count(*) AS purchases
+  FROM followed d WHERE bought IS NOT NULL GROUP BY day
+)
+SELECT CAST(day AS INTEGER), at_risk, purchases,
+       1 - (SELECT product(1 - e.purchases / e.at_risk) FROM days e WHERE e.day <= d.day) AS purchased_share
+FROM days d"""
+
+ITEMS = """
+placed AS (SELECT DISTINCT customer_id, "timestamp" AS order_time FROM clean WHERE event_type = 'placed_order'),
+numbered AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS order_number, lag(order_time) OVER w AS previous
+  FROM placed WINDOW w AS (PARTITION BY customer_id ORDER BY order_time)
+),
+latest AS (
+  SELECT n.*, product, event_type, "timestamp" AS added_at FROM numbered n JOIN clean c
+    ON c.customer_id = n.customer_id AND c."timestamp" <= order_time AND (previous IS NULL OR c."timestamp" > previous)
+  WHERE product IS NOT NULL AND event_type IN ('add_product_to_cart', 'remove_product_from_cart')
+  QUALIFY row_number() OVER (PARTITION BY n.customer_id, order_number, product ORDER BY "timestamp" DESC, event_type) = 1
+),
+items AS (
+  SELECT customer_id, order_number, order_time, product, added_at FROM latest WHERE event_type = 'add_product_to_cart'
+)"""
+
+ORDER_ITEMS_SQL = f"""WITH {CLEAN_PRODUCTS},{ITEMS}
+SELECT * FROM items"""
+
+PRODUCT_PERFORMANCE_SQL = f"""{WITH_PRODUCT_SESSIONS},{ITEMS},
+viewed AS (
+  SELECT customer_id, session_id, CASE WHEN event_type = 'page_view'
+    THEN TRY_CAST(regexp_extract(substr(page, position('/products/' IN page) + 10), '^[0-9]+') AS BIGINT) ELSE product END AS product
+  FROM sessionized
+  WHERE event_type IN ('visit_related_product', 'visit_recently_visited_product', 'visit_personal_recommendation')
+     OR (event_type = 'page_view' AND contains(page, '/products/'))
+),
+carted AS (SELECT customer_id, session_id, product FROM sessionized WHERE event_type = 'add_product_to_cart'),
+views AS (SELECT product, count(DISTINCT (customer_id, session_id)) AS n FROM viewed GROUP BY product),
+carts AS (SELECT product, count(DISTINCT (customer_id, session_id)) AS n FROM carted GROUP BY product),
+sold AS (SELECT product, count(*) AS n FROM items GROUP BY product)
+SELECT product, coalesce(v.n, 0) AS view_sessions, coalesce(c.n, 0) AS cart_sessions, coalesce(s.n, 0) AS orders,
+       coalesce(s.n, 0) / v.n AS orders_per_view_session
+FROM views v FULL JOIN carts c USING (product) LEFT JOIN sold s USING (product) WHERE product IS NOT NULL"""
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH customers AS (
+  SELECT customer_id, max(ordered_at) AS last_order_at, count(*) AS orders,
+         CAST(coalesce(sum(amount_cents), 0) AS BIGINT) AS revenue_cents
+  FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_at) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue_cents) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM customers"""

@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 
 from clickpath.schema import EVENTS_TABLE_DDL, SESSIONIZED_EVENT, STORED_COLUMNS
 
+# The filter's size follows the number of customers in a file.
+BLOOM_FILTER = {"parquet.bloom.filter.enabled#customer_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
+
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None, **options: str
+) -> None:
+    writer = df.write.mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_events_table(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write sessionized events, clustered by customer and time within each file.
+    """Write sessionized events, sorted by customer and time within each file.
 
-    Sorting within partitions (not globally) keeps each customer's rows together in a
-    file, so min/max statistics prune well, without a global sort's extra shuffle.
+    A customer's rows may lie in several files.  A query for one customer skips the others by the
+    dictionary of their customer ids or, where a file holds too many for one, by its Bloom filter.
+    That takes no shuffle by customer, which would put a busy one's events into one task.
     """
     out = events.select(*STORED_COLUMNS).sortWithinPartitions("customer_id", "timestamp")
-    write_parquet(out, path, mode)
+    write_parquet(out, path, mode, **BLOOM_FILTER)
 
 
 def read_events_table(spark: SparkSession, path: str) -> DataFrame:

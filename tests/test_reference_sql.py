@@ -103,6 +103,11 @@ JOBS = {
     "recommendation_performance": (shop.recommendation_performance, shop_sql.RECOMMENDATION_PERFORMANCE_SQL),
     "related_products": (shop.related_products, shop_sql.RELATED_PRODUCTS_SQL),
     "weekly_retention": (shop.weekly_retention, shop_sql.WEEKLY_RETENTION_SQL),
+    "identify_anonymous_events": (shop.identify_anonymous_events, shop_sql.IDENTIFY_ANONYMOUS_EVENTS_SQL),
+    "time_to_first_purchase": (shop.time_to_first_purchase, shop_sql.TIME_TO_FIRST_PURCHASE_SQL),
+    "order_items": (shop.order_items, shop_sql.ORDER_ITEMS_SQL),
+    "product_performance": (shop.product_performance, shop_sql.PRODUCT_PERFORMANCE_SQL),
+    "customer_value_scores": (shop.customer_value_scores, shop_sql.CUSTOMER_VALUE_SCORES_SQL),
     "session_path_transitions": (journeys.session_path_transitions, journeys_sql.SESSION_PATH_TRANSITIONS_SQL),
 }
 
