@@ -40,7 +40,11 @@ def gap_histogram(events: DataFrame) -> DataFrame:
     inside a bucket is under 20 seconds, so a bucket of ``n`` events adds ``n - 1`` to bin
     0; the gap into each bucket is the exact time from the previous bucket's last event.
     """
-    b = with_previous_end(bucket_table(events.select("customer_id", "timestamp"), HISTOGRAM_BIN_MICROS))
+    return bucket_histogram(with_previous_end(bucket_table(events.select("customer_id", "timestamp"), HISTOGRAM_BIN_MICROS)))
+
+
+def bucket_histogram(b: DataFrame) -> DataFrame:
+    """The gaps in and before each of the given 20-second buckets, which carry the gap before them."""
     boundary = b.where(F.col("b_gap").isNotNull()).select(F.col("b_gap").alias("m"), F.lit(1).alias("w"))
     inner = b.where(F.col("b_events") > 1).select(F.lit(0).cast("long").alias("m"), (F.col("b_events") - 1).alias("w"))
     return histogram(boundary.unionByName(inner), "m", weight=F.col("w"))

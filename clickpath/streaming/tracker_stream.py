@@ -2,144 +2,58 @@
 
 The stream reads delivered tracker events, in arrival order, with a declared schema.  *Late*
 events -- those arriving more than the lateness bound after their event time, read as UTC -- go
-to a side output and join no session.  On-time events are combined per customer and time bucket
-inside each task and then meet the customer's state, which Spark keeps in its own state store.
+to a side output and join no session.  Each batch combines its on-time events per customer and
+time bucket and joins them to what earlier batches left open, by the same aggregates and windows
+as the batch jobs.
 
 The watermark trails the latest arrival by the lateness bound, so every later on-time event lies
 at or after it.  What lies before it is final: a session whose end plus the timeout has been
-passed is emitted once and leaves the state, and so do the gaps of a passed bucket.  The state
-therefore holds a customer's open sessions and, until they buy, the lengths of earlier ones.  When
-the session of a first purchase closes, it brings the lengths of all sessions that count for the
-order metrics, so each is counted once and no closed session is read again.
-
-What has been read so far is what was emitted plus what is open, which Spark's state reader gives.
-After any run it equals the batch result over the same on-time events, and the input needs no
-closing event: the next run goes on where this one ended.
+passed is emitted once, and so are the gaps of a passed bucket.  What a batch must know of the
+past is kept as a small table: the open sessions, the buckets of the last 40 minutes and, for the
+order metrics, the lengths of the sessions of customers who have not bought yet.  When the session
+of a first purchase closes, these lengths are counted, so no closed session is read again.
+
+What has been read so far is what was emitted plus what is open.  After any run it equals the
+batch result over the same on-time events, and the input needs no closing event: the next run goes
+on where this one ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+import uuid
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpath.config import (
     DEFAULT_TIMEOUT_MINUTES,
     HISTOGRAM_BIN_MICROS,
+    HISTOGRAM_BINS,
     LATENESS_BOUND_MINUTES,
     PURCHASE_EVENT,
 )
-from clickpath.functions.bins import histogram
 from clickpath.functions.counted_medians import CELLS, COUNTS, cell_counts, counted_medians, value_counts
-from clickpath.functions.timecols import epoch_micros, from_epoch_micros, micros_to_minutes, minutes_to_micros
+from clickpath.functions.timecols import epoch_micros, micros_between, micros_to_minutes, minutes_to_micros
 from clickpath.operators.clean import clean_events
+from clickpath.operators.gaps import bucket_histogram
 from clickpath.operators.purchases import METRIC_NAMES
-from clickpath.operators.timeline import bucket_start
+from clickpath.operators.sessions import Measure, purchase_measures, summarize
+from clickpath.operators.timeline import bucket_start, bucket_table, with_previous_end
 from clickpath.schema import TRACKER_EVENT
 from clickpath.sources import store
 
-# Spans of a customer's events; times are epoch microseconds.
-SPAN = "customer_id STRING, bucket BIGINT, start BIGINT, end BIGINT, events BIGINT, purchase BIGINT, purchases BIGINT"
-MERGES = {"start": "min", "end": "max", "events": "sum", "purchase": "min", "purchases": "sum"}
-ARRIVAL = {"received_at": "max"}
-SESSION = "customer_id STRING, session_id INT, start BIGINT, end BIGINT, events BIGINT, purchase BIGINT, purchases BIGINT"
-# With the session of a customer's first purchase come the lengths of the sessions that led to it.
-CLOSED = f"{SESSION}, counted ARRAY<BIGINT>"
-GAP = "gap BIGINT, weight BIGINT"
-# The number of sessions closed so far (or the end of the latest passed bucket), and the open spans.
-STATE = "passed BIGINT, open ARRAY<ARRAY<BIGINT>>"
-# The lengths of closed sessions before the first purchase; null once the customer has bought.
-SESSION_STATE = f"{STATE}, before ARRAY<BIGINT>"
-# Places in an open span.
-START, END, EVENTS, PURCHASE, PURCHASES = range(1, 6)
+SESSION = (
+    "customer_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, event_count BIGINT, "
+    "purchase_time TIMESTAMP_NTZ, purchase_count BIGINT, received_at TIMESTAMP"
+)
+BUCKET = "customer_id STRING, b_start TIMESTAMP_NTZ, b_end TIMESTAMP_NTZ, b_events BIGINT, received_at TIMESTAMP, counted BOOLEAN"
+# The length of a session before the first purchase, or that the customer has bought.
+HISTORY = "customer_id STRING, micros BIGINT, bought BOOLEAN"
 VISITS, MINUTES = 0, 1
 METRICS = dict(zip((VISITS, MINUTES), METRIC_NAMES))
 
 
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One span per customer and bucket of each batch, so that a busy customer sends few rows."""
-    keys, merges = ["customer_id", "bucket"], MERGES | ARRIVAL
-    for batch in batches:
-        spans = pa.Table.from_batches([batch]).group_by(keys).aggregate(list(merges.items()))
-        spans = spans.select([*keys, *(f"{c}_{how}" for c, how in merges.items())])
-        yield from spans.rename_columns([*keys, *merges]).to_batches()
-
-
-def _merge(spans: list[list], joins: Callable[[list, list], bool]) -> list[list]:
-    """Spans in time order, with those that ``joins`` accepts made one."""
-    merged: list[list] = []
-    for span in sorted(spans, key=lambda s: s[1]):
-        if merged and joins(merged[-1], span):
-            last = merged[-1]
-            bought = [p for p in (last[4], span[4]) if p is not None]
-            merged[-1] = [last[0], last[1], max(last[2], span[2]), last[3] + span[3], min(bought, default=None), last[5] + span[5]]
-        else:
-            merged.append(span)
-    return merged
-
-
-def _arrived(frames: Iterator[pd.DataFrame], state: GroupState, *first) -> tuple:
-    """The state's first value, all spans of a customer, open and new, and the state's other values (at first, ``first``)."""
-    passed, spans, *rest = state.get if state.exists else (None, [], *first)
-    spans = [list(s) for s in spans]
-    for frame in [] if state.hasTimedOut else frames:
-        for row in frame.astype(object).itertuples(index=False):
-            spans.append([None if pd.isna(v) else int(v) for v in row[1:-1]])
-    return passed, spans, *rest
-
-
-def _keep(state: GroupState, final_after: int | None, *values) -> None:
-    state.update(values)
-    if final_after is not None:
-        state.setTimeoutTimestamp(max(final_after // 1000, state.getCurrentWatermarkMs()) + 1)
-
-
-def _close_sessions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, timeout: int) -> Iterator[pd.DataFrame]:
-    """The sessions of a customer that no later event can join."""
-    passed, spans, before = _arrived(frames, state, [])
-    sessions, number = _merge(spans, lambda a, b: b[1] - a[2] <= timeout), passed or 0
-    watermark = state.getCurrentWatermarkMs() * 1000
-    closed = 0
-    while closed < len(sessions) and sessions[closed][2] + timeout < watermark:
-        closed += 1
-    rows = []
-    for session in sessions[:closed]:
-        _, start, end, _, purchase, _ = session
-        number, counted = number + 1, None
-        if before is not None:
-            before = [*before, end - start] if purchase is None or start < purchase else before
-            if purchase is not None:
-                counted, before = before, None
-        rows.append((*key, number, *session[1:], counted))
-    still = sessions[closed:]
-    _keep(state, still[0][2] + timeout if still else None, number, still, before)
-    if rows:
-        yield pd.DataFrame(rows, columns=["customer_id", "session_id", *MERGES, "counted"]).astype({"purchase": "Int64"})
-
-
-def _pass_gaps(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, width: int) -> Iterator[pd.DataFrame]:
-    """The gaps in and before each bucket of a customer that no later event can fall into."""
-    end, spans = _arrived(frames, state)
-    buckets = _merge(spans, lambda a, b: a[0] == b[0])
-    watermark = state.getCurrentWatermarkMs() * 1000
-    rows = []
-    while buckets and buckets[0][0] + width < watermark:
-        bucket = buckets.pop(0)
-        if end is not None:
-            rows.append((bucket[1] - end, 1))
-        if bucket[3] > 1:
-            rows.append((0, bucket[3] - 1))
-        end = bucket[2]
-    _keep(state, buckets[0][0] + width if buckets else None, end, buckets)
-    if rows:
-        yield pd.DataFrame(rows, columns=["gap", "weight"])
-
-
 class TrackerStream:
     """Sessions, order metrics and the gap histogram maintained over a stream of events.
 
@@ -148,7 +62,7 @@ class TrackerStream:
     sessions), ``metrics`` (the two medians over the closed sessions after each batch, with
     ``counts`` and ``cells``, from which they are read) and ``gaps`` (each batch's share of the
     histogram).  Every output costs what arrives and what is open; the medians also read the values
-    close to the middle.
+    close to the middle.  Sessions get their numbers when they are read.
     """
 
     def __init__(
@@ -163,46 +77,26 @@ class TrackerStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.timeout = minutes_to_micros(timeout_minutes)
-        self.lateness = lateness_minutes
-        self.purchase_event = purchase_event
+        self.lateness = minutes_to_micros(lateness_minutes)
+        self.measures = [*purchase_measures(purchase_event), Measure("received_at", F.max("received_at").alias("received_at"), "max")]
         self.outputs = outputs
+        self.writer = uuid.uuid4().hex
 
     def run(self, source: str) -> None:
         """Process every Parquet file of tracker events under ``source`` not yet processed."""
         raw = self.spark.readStream.schema(TRACKER_EVENT).parquet(source)
         cleaned = clean_events(raw, keep=("received_at",))
-        late = F.unix_micros("received_at") - epoch_micros(F.col("timestamp")) > minutes_to_micros(self.lateness)
-        on_time = cleaned.where(~late)
+        late = F.unix_micros("received_at") - epoch_micros(F.col("timestamp")) > self.lateness
         queries = []
         if "late" in self.outputs:
             queries.append(self._start(cleaned.where(late), "late", self._write("late")))
         if "sessions" in self.outputs or "metrics" in self.outputs:
-            closed = self._by_customer(on_time, self.timeout, partial(_close_sessions, timeout=self.timeout), CLOSED, SESSION_STATE)
-            queries.append(self._start(closed, "sessions", self._write_sessions))
+            queries.append(self._start(cleaned.where(~late), "sessions", self._write_sessions))
         if "gaps" in self.outputs:
-            width = HISTOGRAM_BIN_MICROS
-            gaps = self._by_customer(on_time, width, partial(_pass_gaps, width=width), GAP, STATE)
-            queries.append(self._start(gaps, "gaps", self._write_gaps))
+            queries.append(self._start(cleaned.where(~late), "gaps", self._write_gaps))
         for query in queries:
             query.awaitTermination()
 
-    def _by_customer(self, events: DataFrame, width: int, function: Callable, schema: str, state: str) -> DataFrame:
-        time, bought = epoch_micros(F.col("timestamp")), F.col("event_type") == self.purchase_event
-        spans = events.select(
-            "customer_id",
-            bucket_start(F.col("timestamp"), width).alias("bucket"),
-            time.alias("start"),
-            time.alias("end"),
-            F.lit(1).cast("long").alias("events"),
-            F.when(bought, time).alias("purchase"),
-            F.coalesce(bought, F.lit(False)).cast("long").alias("purchases"),
-            "received_at",
-        ).mapInArrow(_combine, f"{SPAN}, received_at TIMESTAMP")
-        spans = spans.withWatermark("received_at", f"{round(self.lateness * 60_000)} milliseconds")
-        return spans.groupBy("customer_id").applyInPandasWithState(
-            function, schema, state, "append", GroupStateTimeout.EventTimeTimeout
-        )
-
     def _start(self, stream: DataFrame, name: str, sink: Callable[[DataFrame, int], None]):
         writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         return writer.trigger(availableNow=True).start()
@@ -210,49 +104,104 @@ class TrackerStream:
     def _write(self, name: str) -> Callable[[DataFrame, int], None]:
         return lambda df, batch_id: df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
 
-    def _write_sessions(self, closed: DataFrame, batch_id: int) -> None:
-        self._write("sessions")(closed, batch_id)
+    # -- what a batch leaves for the next one ------------------------------------
+    def _keep(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Keep ``rows`` for the next batch, in the place of those that this stream kept two batches ago.
+
+        A batch replayed after a restart so finds what the batch before it kept.  One row tells the batch.
+        """
+        batch = F.lit(batch_id).cast("long").alias("batch")
+        rows = rows.select("*", batch).unionByName(self.spark.range(1).select(batch), allowMissingColumns=True)
+        store.write_parquet(rows, f"{self.root}/open/{name}/writer={self.writer}/turn={batch_id % 2}", "overwrite")
+
+    def _kept(self, name: str, schema: str, batch_id: int | None = None) -> DataFrame:
+        """What the given batch kept, by default the latest one."""
+        path, places = f"{self.root}/open/{name}", "batch BIGINT, writer STRING, turn INT"
+        found = store.read_if_written(self.spark, path, f"{schema}, {places}")
+        if found is not None:
+            marks = found.where("customer_id is null" if batch_id is None else f"customer_id is null and batch = {batch_id}")
+            last = marks.select("batch", "writer", "turn").orderBy(F.desc("batch")).first()
+            if last is not None:
+                rows = self.spark.read.schema(schema).parquet(f"{path}/writer={last.writer}/turn={last.turn}")
+                return rows.where("customer_id is not null")
+        return self.spark.createDataFrame([], schema)
+
+    def _passed(self, rows: DataFrame) -> int:
+        """The watermark after the arrivals of ``rows``, in epoch microseconds."""
+        latest = rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
+        return (latest or 0) - self.lateness
+
+    # -- batches -----------------------------------------------------------------
+    def _write_sessions(self, arrived: DataFrame, batch_id: int) -> None:
+        spans = bucket_table(arrived, self.timeout, aggs=[m.bucket for m in self.measures]).drop("bucket")
+        still = self._kept("sessions", SESSION, batch_id - 1)
+        still = still.withColumnsRenamed({"session_start": "b_start", "session_end": "b_end", "event_count": "b_events"})
+        found = self._joined(spans.unionByName(still)).persist()
+        try:
+            final = epoch_micros(F.col("session_end")) + self.timeout < self._passed(found)
+            self._write("sessions")(found.where(final), batch_id)
+            self._keep("sessions", found.where(~final), batch_id)
+        finally:
+            found.unpersist()
         if "metrics" in self.outputs:
-            counted = self.spark.read.schema(CLOSED).parquet(f"{self.root}/sessions/batch={batch_id}")
-            self._write("counts")(value_counts(_order_values(counted)), batch_id)
-            counts = self._read("counts", COUNTS).where(F.col("batch") <= batch_id)
-            cells = cell_counts(counts.where(F.col("batch") == batch_id))
-            if batch_id > 0:
-                earlier = self.spark.read.schema(CELLS).parquet(f"{self.root}/cells/batch={batch_id - 1}")
-                cells = cell_counts(cells.unionByName(earlier))
-            self._write("cells")(cells, batch_id)
-            cells = self.spark.read.schema(CELLS).parquet(f"{self.root}/cells/batch={batch_id}")
-            self._write("metrics")(counted_medians(cells, counts, METRICS), batch_id)
-
-    def _write_gaps(self, gaps: DataFrame, batch_id: int) -> None:
-        self._write("gaps")(histogram(gaps, "gap", weight=F.col("weight")), batch_id)
-
+            self._write_metrics(self.spark.read.schema(SESSION).parquet(f"{self.root}/sessions/batch={batch_id}"), batch_id)
+
+    def _joined(self, spans: DataFrame) -> DataFrame:
+        """Sessions of spans of events, which may overlap and hold no break themselves."""
+        upto = Window.partitionBy("customer_id").orderBy("b_start")
+        ended = F.max("b_end").over(upto.rowsBetween(Window.unboundedPreceding, -1))
+        apart = spans.withColumn("_apart", micros_between(ended, F.col("b_start")) > self.timeout)
+        numbered = apart.withColumn("session_id", F.count_if("_apart").over(upto))
+        return summarize(numbered, measures=self.measures).select(*_names(SESSION))
+
+    def _write_metrics(self, closed: DataFrame, batch_id: int) -> None:
+        found = _before_purchase(self._kept("customers", HISTORY, batch_id - 1), closed).persist()
+        try:
+            self._write("counts")(value_counts(_order_values(found)), batch_id)
+            self._keep("customers", found.where("bought or not counted").select(*_names(HISTORY)), batch_id)
+        finally:
+            found.unpersist()
+        counts = self._read("counts", COUNTS).where(F.col("batch") <= batch_id)
+        cells = cell_counts(counts.where(F.col("batch") == batch_id))
+        if batch_id > 0:
+            earlier = self.spark.read.schema(CELLS).parquet(f"{self.root}/cells/batch={batch_id - 1}")
+            cells = cell_counts(cells.unionByName(earlier))
+        self._write("cells")(cells, batch_id)
+        cells = self.spark.read.schema(CELLS).parquet(f"{self.root}/cells/batch={batch_id}")
+        self._write("metrics")(counted_medians(cells, counts, METRICS), batch_id)
+
+    def _write_gaps(self, arrived: DataFrame, batch_id: int) -> None:
+        time, one = F.col("timestamp"), F.lit(1).cast("long")
+        events = arrived.select(
+            "customer_id", time.alias("b_start"), time.alias("b_end"), one.alias("b_events"), "received_at", F.lit(False).alias("counted")
+        )
+        found = _with_gaps(events.unionByName(self._kept("gaps", BUCKET, batch_id - 1))).persist()
+        try:
+            passed = self._passed(found)
+            final = F.col("bucket") + HISTOGRAM_BIN_MICROS < passed
+            self._write("gaps")(bucket_histogram(found.where(final & ~F.col("counted"))), batch_id)
+            # A bucket that has been counted still matters while the gap after it can lie within the histogram.
+            near = epoch_micros(F.col("b_end")) >= passed - (HISTOGRAM_BINS + 1) * HISTOGRAM_BIN_MICROS
+            kept = found.where(near | ~final).withColumn("counted", F.col("counted") | final)
+            self._keep("gaps", kept.select(*_names(BUCKET)), batch_id)
+        finally:
+            found.unpersist()
+
+    # -- results -----------------------------------------------------------------
     def _read(self, name: str, schema: str) -> DataFrame:
         found = store.read_if_written(self.spark, f"{self.root}/{name}", f"{schema}, batch BIGINT")
         return self.spark.createDataFrame([], f"{schema}, batch BIGINT") if found is None else found
 
-    def _open(self, name: str) -> DataFrame:
-        """``customer_id`` and the state of every customer, as the latest batch left it."""
-        if store.read_if_written(self.spark, f"{self.root}/{name}", "batch BIGINT") is None:
-            return self.spark.createDataFrame([], f"customer_id STRING, {SESSION_STATE}")
-        state = self.spark.read.format("statestore").load(f"{self.root}/checkpoints/{name}")
-        return state.select("key.customer_id", "value.groupState.*")
-
-    def _closed(self) -> DataFrame:
-        return _as_sessions(self._read("sessions", SESSION))
-
-    def _all_sessions(self) -> DataFrame:
-        """The closed sessions and those still open."""
-        number = (F.coalesce("passed", F.lit(0)) + F.col("pos") + 1).cast("int").alias("session_id")
-        places = dict(start=START, end=END, events=EVENTS, purchase=PURCHASE, purchases=PURCHASES)
-        still = self._open("sessions").select("customer_id", "passed", F.posexplode("open").alias("pos", "span"))
-        still = still.select("customer_id", number, *(F.col("span")[i].alias(n) for n, i in places.items()))
-        return self._closed().unionByName(_as_sessions(still.withColumn("batch", F.lit(None).cast("long"))))
-
     def sessions(self) -> DataFrame:
         """Every session so far; those that ended last may still grow."""
-        return self._all_sessions().select(
-            "customer_id", "session_id", "session_start", "session_end", "duration_minutes", "event_count"
+        found = self._read("sessions", SESSION).drop("batch").unionByName(self._kept("sessions", SESSION))
+        return found.select(
+            "customer_id",
+            F.row_number().over(Window.partitionBy("customer_id").orderBy("session_start")).alias("session_id"),
+            "session_start",
+            "session_end",
+            micros_to_minutes(_length()).alias("duration_minutes"),
+            "event_count",
         )
 
     def metrics(self) -> DataFrame:
@@ -261,22 +210,13 @@ class TrackerStream:
         latest = cells.agg(F.max("batch")).first()[0]
         cells = cells.where(F.col("batch") == F.lit(latest)).drop("batch")
         # Of customers whose first purchase lies in an open session, the sessions up to it count too.
-        bought = F.array_min(F.transform("open", lambda s: s[PURCHASE]))
-        leading = F.filter("open", lambda s: s[START] < F.col("bought"))
-        lengths = F.concat("before", F.transform(leading, lambda s: s[END] - s[START]))
-        still = self._open("sessions").withColumn("bought", bought).where("before is not null and bought is not null")
-        still = value_counts(_order_values(still.select(lengths.alias("counted"))))
+        still = _before_purchase(self._kept("customers", HISTORY), self._kept("sessions", SESSION))
+        still = value_counts(_order_values(still))
         return counted_medians(cells.unionByName(cell_counts(still)), counts.unionByName(still), METRICS)
 
     def gap_histogram(self) -> DataFrame:
         """The gap histogram over all events so far."""
-        before = lambda i: F.when(i == 0, F.col("passed")).otherwise(F.get("open", i - 1)[END])
-        gaps = lambda b, i: F.array(
-            F.struct((b[START] - before(i)).alias("gap"), F.lit(1).cast("long").alias("weight")),
-            F.struct(F.lit(0).cast("long").alias("gap"), (b[EVENTS] - 1).alias("weight")),
-        )
-        still = self._open("gaps").select(F.explode(F.flatten(F.transform("open", gaps))).alias("g")).select("g.*")
-        still = histogram(still.where("gap is not null"), "gap", weight=F.col("weight"))
+        still = bucket_histogram(_with_gaps(self._kept("gaps", BUCKET)).where("not counted"))
         passed = self._read("gaps", "bin INT, lower_minutes DOUBLE, upper_minutes DOUBLE, frequency BIGINT").drop("batch")
         bins = passed.unionByName(still).groupBy("bin", "lower_minutes", "upper_minutes")
         return bins.agg(F.sum("frequency").alias("frequency"))
@@ -285,25 +225,46 @@ class TrackerStream:
         return self.spark.read.parquet(f"{self.root}/late").drop("batch")
 
 
-def _order_values(buyers: DataFrame) -> DataFrame:
-    """``metric, value``: the visits of each buyer, and the minutes of each of them, from the ``counted`` lengths."""
-    some = buyers.where(F.size("counted") > 0)
-    visits = some.select(F.lit(VISITS).alias("metric"), F.size("counted").cast("double").alias("value"))
-    length = some.select(F.explode("counted").alias("micros"))
-    return visits.unionByName(length.select(F.lit(MINUTES).alias("metric"), micros_to_minutes(F.col("micros")).alias("value")))
-
-
-def _as_sessions(spans: DataFrame) -> DataFrame:
-    duration = F.col("end") - F.col("start")
-    return spans.select(
-        "customer_id",
-        "session_id",
-        from_epoch_micros(F.col("start")).alias("session_start"),
-        from_epoch_micros(F.col("end")).alias("session_end"),
-        duration.alias("duration_micros"),
-        micros_to_minutes(duration).alias("duration_minutes"),
-        F.col("events").alias("event_count"),
-        from_epoch_micros(F.col("purchase")).alias("purchase_time"),
-        F.col("purchases").alias("purchase_count"),
-        "batch",
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _length() -> Column:
+    return micros_between(F.col("session_start"), F.col("session_end"))
+
+
+def _with_gaps(parts: DataFrame) -> DataFrame:
+    """Parts of buckets put together, each bucket with the gap before it."""
+    buckets = parts.groupBy("customer_id", bucket_start(F.col("b_start"), HISTOGRAM_BIN_MICROS).alias("bucket")).agg(
+        F.min("b_start").alias("b_start"),
+        F.max("b_end").alias("b_end"),
+        F.sum("b_events").alias("b_events"),
+        F.max("received_at").alias("received_at"),
+        F.max("counted").alias("counted"),
     )
+    return with_previous_end(buckets)
+
+
+def _before_purchase(known: DataFrame, sessions: DataFrame) -> DataFrame:
+    """What is ``known`` of customers (see ``HISTORY``) after further ``sessions``, and what is now ``counted``.
+
+    A first purchase among the sessions counts the lengths of all that start before it.
+    """
+    rows = sessions.select(
+        "customer_id", _length().alias("micros"), F.lit(False).alias("bought"), "session_start", "purchase_time"
+    ).unionByName(known, allowMissingColumns=True)
+    customer = Window.partitionBy("customer_id")
+    first, earlier = F.min("purchase_time").over(customer), F.max("bought").over(customer)
+    rows = rows.withColumns({"first": first, "earlier": earlier}).where("bought or not earlier")
+    counts = ~F.col("earlier") & F.col("first").isNotNull() & F.coalesce(F.col("session_start") < F.col("first"), F.lit(True))
+    buys = F.col("bought") | F.coalesce(F.col("purchase_time") == F.col("first"), F.lit(False))
+    rows = rows.select("customer_id", "micros", buys.alias("bought"), counts.alias("counted"), "first")
+    return rows.where("bought or counted or first is null").drop("first")
+
+
+def _order_values(found: DataFrame) -> DataFrame:
+    """``metric, value``: the visits of each buyer, and the minutes of each of them, from the ``counted`` lengths."""
+    counted = found.where("counted")
+    visits = counted.groupBy("customer_id").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    minutes = counted.select(F.lit(MINUTES).alias("metric"), micros_to_minutes(F.col("micros")).alias("value"))
+    return visits.select(F.lit(VISITS).alias("metric"), "value").unionByName(minutes)

@@ -11,6 +11,7 @@ from clickpath.operators import purchases as P
 from clickpath.operators import sessions as S
 from clickpath.operators.clean import clean_events
 from clickpath.schema import FEED_FILE, FEED_LINE, TRACKER_EVENT
+from clickpath.sources import store
 from clickpath.streaming.feed_stream import FeedStream
 from clickpath.streaming.tracker_stream import TrackerStream
 
@@ -64,6 +65,27 @@ def test_tracker_stream_equals_batch(spark):
     assert [r["id"] for r in ts.late_events().collect()] == [6]
 
 
+def _streamed(spark, batches, *outputs):
+    """A stream that has read the batches of ``(customer, minutes[, type])`` one after the other."""
+    root, start = f"{shared_dir(spark)}/clickpath-tests/{uuid.uuid4().hex}", dt.datetime(2026, 3, 2, 10, 0)
+    for number, batch in enumerate(batches):
+        rows = [(c, start + dt.timedelta(minutes=m), *kind) for c, m, *kind in batch]
+        rows = [_event(1000 * number + i, c, t, r(t), *kind) for i, (c, t, *kind) in enumerate(rows)]
+        spark.createDataFrame(rows, TRACKER_EVENT).repartition(1).write.mode("append").parquet(f"{root}/landing")
+        # A new stream each time: everything it knows comes from the folder.
+        ts = TrackerStream(spark, f"{root}/stream", outputs=outputs)
+        ts.run(f"{root}/landing")
+    for name in outputs:  # no batch calls Python for each customer's state
+        assert store.read_if_written(spark, f"{root}/stream/checkpoints/{name}/state", "x INT") is None
+    return ts
+
+
+def test_gaps_reach_over_batches(spark):
+    batches = [[(1, 0), (2, 0), (1, 100)], [(1, 139.9), (1, 139.95), (2, 141)], [(1, 300), (1, 339), (2, 300)]]
+    got = {r["bin"]: r["frequency"] for r in _streamed(spark, batches, "gaps").gap_histogram().collect()}
+    assert len(got) == 120 and {b: n for b, n in got.items() if n} == {0: 1, 119: 1, 117: 1}
+
+
 def test_nothing_read_yet(spark):
     ts = TrackerStream(spark, f"{shared_dir(spark)}/clickpath-tests/{uuid.uuid4().hex}")
     assert ts.sessions().count() == 0 and sum(r["frequency"] for r in ts.gap_histogram().collect()) == 0
