@@ -125,3 +125,10 @@ def test_feed_stream_replays_a_batch(spark):
         fs.process(lines, max(0, number - 1))
     got = sorted((r["id"], r["file"], r["line_no"]) for r in fs.events().collect())
     assert got == [(1, "b", 1), (2, "b", 2), (5, "a", 10)]
+
+
+def test_only_the_first_purchase_counts(spark):
+    buy = "placed_order"
+    batches = [[(1, 0), (1, 5), (2, 0, buy)], [(1, 200), (1, 204, buy), (2, 200)], [(1, 500), (1, 501, buy), (2, 500, buy)], [(3, 900)]]
+    # Customer 1 buys in the second visit, after visits of 5 and 4 minutes; customer 2 buys at once.
+    assert [tuple(x) for x in _streamed(spark, batches, "sessions", "metrics").metrics().collect()] == [(2.0, 4.5)]
