@@ -132,3 +132,11 @@ def test_only_the_first_purchase_counts(spark):
     batches = [[(1, 0), (1, 5), (2, 0, buy)], [(1, 200), (1, 204, buy), (2, 200)], [(1, 500), (1, 501, buy), (2, 500, buy)], [(3, 900)]]
     # Customer 1 buys in the second visit, after visits of 5 and 4 minutes; customer 2 buys at once.
     assert [tuple(x) for x in _streamed(spark, batches, "sessions", "metrics").metrics().collect()] == [(2.0, 4.5)]
+
+
+def test_sessions_grow_and_are_numbered_over_batches(spark):
+    batches = [[(1, 0), (1, 90), (2, 92)], [(1, 97), (1, 104), (2, 101)], [(1, 300)]]
+    got = _streamed(spark, batches, "sessions").sessions().orderBy("customer_id", "session_id").collect()
+    assert [(x["customer_id"], x["session_id"], x["duration_minutes"], x["event_count"]) for x in got] == [
+        ("1", 1, 0.0, 1), ("1", 2, 14.0, 3), ("1", 3, 0.0, 1), ("2", 1, 0.0, 1), ("2", 2, 0.0, 1),
+    ]
