@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,8 +26,6 @@ from clickpath.llm import boosting
 from clickpath.llm.frames import documents, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents with digits or an @ that the trees are fitted on, on average over samples.
-SAMPLED_DOCUMENTS = 6_000
 # Share of proposals above a threshold that must hold a valid item, and how many are needed to tell.
 PRECISION = 0.97
 LEAST_EVIDENCE = 30
@@ -246,46 +245,54 @@ def _example_rows(text: str) -> Iterator[list[float]]:
         yield [*features, zlib.crc32(bytes(groups)) if kind == 3 else kind, label]
 
 
-def _examples(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The example rows of each text, one after the other."""
-    for batch in texts:
-        rows = [[float(v) for row in _example_rows(t.as_py() or "") for v in row] for t in batch]
-        yield pa.array(rows, pa.list_(pa.float64()))
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different example rows of each batch of ``apart, text``, and how often each occurs."""
+    for batch in batches:
+        found: Counter = Counter()
+        for apart, text in zip(batch["apart"].to_pylist(), batch["text"].to_pylist()):
+            found.update((apart, *map(float, row)) for row in _example_rows(text))
+        rows = [list(row[1:]) for row in found]
+        yield pa.RecordBatch.from_pydict(
+            {"apart": pa.array([r[0] for r in found], pa.bool_()), "x": pa.array(rows, pa.list_(pa.float64())), "n": list(found.values())}
+        )
 
 
 def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> SpanModel:
-    """Fit the trees on a bounded sample and set each kind's threshold on a third of it kept apart.
+    """Fit the trees on two thirds of all documents and set each kind's threshold on the third kept apart.
 
-    A kind without enough evidence, or whose proposals are seldom valid, adds no spans.  What may be
-    an item teaches nothing, unless no known item groups its digits that way: then it counts as none.
+    Spark counts equal example rows together, so only the different ones reach the fit.  A kind
+    without enough evidence, or whose proposals are seldom valid, adds no spans.  What may be an
+    item teaches nothing, unless no known item groups its digits that way: then it counts as none.
     """
     likely = docs.where(F.col(text_column).rlike(f"(?i){_LIKE_ANY.pattern}"))
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, likely.count()))
-    chosen = likely.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_003)) < share * 1_000_003)
+    apart = F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(3)) == 0
     rows = (
-        chosen.select(F.xxhash64(id_column, F.lit(1)).alias("h"), F.arrow_udf(_examples, "array<double>")(text_column).alias("x"))
-        .where(F.size("x") > 0)
+        likely.select(apart.alias("apart"), F.col(text_column).alias("text"))
+        .mapInArrow(_examples, "apart BOOLEAN, x ARRAY<DOUBLE>, n BIGINT")
+        .groupBy("apart", "x")
+        .agg(F.sum("n").alias("n"))
         .toArrow()
-        .sort_by([("h", "ascending")])
     )
     if not len(rows):
         return SpanModel()
-    per_text = [np.asarray(v.values).reshape(-1, len(_features("0", 0, 1, 1)) + 2) for v in rows["x"]]
-    apart = np.repeat(np.arange(len(per_text)) % 3 == 0, [len(p) for p in per_text])
-    x, grouping, y = np.split(np.concatenate(per_text), [-2, -1], axis=1)
+    x = np.asarray(rows["x"].combine_chunks().flatten()).reshape(len(rows), -1)
+    order = np.lexsort(x.T)  # the same trees whatever order Spark gives
+    x, apart, weight = x[order], rows["apart"].to_numpy()[order], rows["n"].to_numpy()[order].astype(float)
+    x, grouping, y = np.split(x, [-2, -1], axis=1)
     unknown = (y[:, 0] < 0) & np.isin(grouping[:, 0], grouping[y > 0])
-    x, y, apart = x[~unknown], np.maximum(y[~unknown, 0], 0), apart[~unknown]
+    x, y, apart, weight = x[~unknown], np.maximum(y[~unknown, 0], 0), apart[~unknown], weight[~unknown]
     if not y[~apart].any():
         return SpanModel()
-    trees = boosting.fit(x[~apart], y[~apart])
+    trees = boosting.fit(x[~apart], y[~apart], weight[~apart])
     thresholds = []
     for kind in range(len(KINDS)):
         take = apart & (x[:, 0] == kind)
-        scores, valid = boosting.predict(trees, x[take]), y[take]
+        scores = boosting.predict(trees, x[take])
         order = np.argsort(-scores, kind="stable")
-        right = np.cumsum(valid[order]) / np.arange(1, len(order) + 1)
+        seen = np.cumsum(weight[take][order])
+        right = np.cumsum((weight * y)[take][order]) / seen
         last = np.append(np.diff(scores[order]) < 0, True)[: len(order)]  # equal scores pass together
-        passing = np.flatnonzero((right >= PRECISION) & last & (np.arange(len(order)) >= LEAST_EVIDENCE))
+        passing = np.flatnonzero((right >= PRECISION) & last & (seen > LEAST_EVIDENCE))
         # Halfway to the next lower score, as nothing tells where between them precision falls; but
         # a span that is more likely none is never added.
         around = np.append(scores[order], 0.0)[passing[-1] : passing[-1] + 2] if len(passing) else 2.0

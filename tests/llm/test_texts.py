@@ -157,6 +157,16 @@ def test_personal_data_outside_the_fixed_formats(spark):
     assert all(re.fullmatch(r"on [-0-9]+ [0-9:]+ user\d+ wrote from \[email\] or \[phone\] about order \d+", t) for t in left[6:])
 
 
+def test_personal_data_is_learnt_from_every_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(private_data.boosting, "fit", lambda x, y, weight: seen.append(weight.sum()) or [])
+    # Made-up address; two thirds of the documents are for the trees.
+    docs = spark.range(9_000).select(F.col("id").alias("doc_id"), F.lit("write to anna@example.org").alias("text"))
+    private_data.fit(docs)
+    apart = docs.where("pmod(xxhash64(doc_id, 1), 3) = 0").count()
+    assert seen == [9_000 - apart] and 2_700 < apart < 3_300
+
+
 @pytest.mark.parametrize("capacity", [50, 1000])
 def test_packing_places_every_character_once(spark, capacity):
     rnd = random.Random(2)
