@@ -19,14 +19,20 @@ def event_type_profile(raw: DataFrame, purchase_event: str = PURCHASE_EVENT) ->
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """Ids delivered on two or more rows, with their number of distinct versions."""
-    content = F.struct(*[F.col(c) for c in raw.columns])
+    """Ids delivered on two or more rows, with their number of distinct versions.
+
+    Versions are told apart by their arrival and 128 bits of the SHA-256 digest of the rest, so no payload is shuffled.
+    """
+    rest = F.to_json(F.struct(*[F.col(c) for c in raw.columns if c != "received_at"]))
+    content = F.substring(F.unhex(F.sha2(rest, 256)), 1, 16)
     return (
         raw.where(F.col("id").isNotNull())
+        .groupBy("id", "received_at", content.alias("content"))
+        .agg(F.count(F.lit(1)).alias("rows"))
         .groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(content).alias("versions"),
+            F.sum("rows").alias("rows"),
+            F.count(F.lit(1)).alias("versions"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )

@@ -1,5 +1,7 @@
 """Hand-derived cases: parsing, session boundaries, purchases, bins and device policies."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from clickpath.functions.bins import bin_index, histogram
@@ -7,8 +9,10 @@ from clickpath.operators import devices as D
 from clickpath.operators import feed
 from clickpath.operators import gaps as G
 from clickpath.operators import purchases as P
+from clickpath.operators import quality as Q
 from clickpath.operators import sessions as S
 from clickpath.plans.metrics import SWEEP
+from clickpath.schema import TRACKER_EVENT
 
 from tests.helpers import clean_frame
 
@@ -161,3 +165,18 @@ def test_dirty_lines(spark):
     assert [got[i + 1][0] for i in range(len(cases))] == [c[1] for c in cases]
     assert got[len(cases) - 1][1] == "0123"
     assert got[len(cases) - 2][1] == "0"
+
+
+def test_repeated_ids_shuffle_no_payload(spark):
+    event = ("UA", "1.1.1.1", 1, None, None, "/", None, None, None)
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    later = at + dt.timedelta(microseconds=1)
+    moved = ("UA", "1.1.1.1", 1, None, None, None, "/", None, None)  # the same text in another field
+    empty = (None,) * 9
+    rows = [(1, "x", event, at)] * 2 + [(2, "x", event, at), (2, "x", moved, at), (2, "x", event, later)]
+    rows += [(3, "x", None, at), (3, "x", empty, at), (4, "x", event, at), (None, "x", event, at), (None, "x", event, at)]
+    found = Q.repeated_ids(spark.createDataFrame(rows, TRACKER_EVENT))
+    got = {r["id"]: (r["rows"], r["versions"], r["conflicting"]) for r in found.collect()}
+    assert got == {1: (2, 1, False), 2: (3, 3, True), 3: (2, 2, True)}
+    keys = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+    assert keys and not any("event" in x for x in keys)
