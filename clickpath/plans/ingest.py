@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,13 +144,17 @@ class FeedStore:
         own = F.col("run") == run
 
         classified = feed.classify_lines(lines).checkpoint()
-        write(feed.rejected_lines(classified), "quarantine")
         new = feed.kept_line_events(classified).withColumn("part", _part(F.col("customer_id"), len(parts)))
-        self._write_parts(new, "parsed", run)
+        _together(
+            lambda: write(feed.rejected_lines(classified), "quarantine"),
+            lambda: self._write_parts(new, "parsed", run),
+        )
         parsed = self._read("parsed", PARSED_SCHEMA)
-        write(L.intrinsic_violations(parsed.where(own)), "checks")
         earlier = parsed.where(F.col("run").isin(runs)) if runs else None
-        write(L.shared_ids(parsed.where(own), earlier), "shared")
+        _together(
+            lambda: write(L.intrinsic_violations(parsed.where(own)), "checks"),
+            lambda: write(L.shared_ids(parsed.where(own), earlier), "shared"),
+        )
 
         broken = self._read("checks", VIOLATIONS_SCHEMA).where(own).select("file", F.lit(False).alias("_sound")).distinct()
         seen = classified.select("file").distinct().join(broken, "file", "left")
@@ -158,9 +164,18 @@ class FeedStore:
         runs = [*runs, run]
         shared = self._read("shared", SHARED_SCHEMA).where(F.col("run").isin(runs)).drop("run").distinct()
         log = log.join(L.settle_files(log, shared), "file").checkpoint()
-        write(log.select("file", "sound", "accepted", "loaded_at"), "files")
-        write(L.known_id_violations(log, shared), "refused")
+        _together(
+            lambda: write(log.select("file", "sound", "accepted", "loaded_at"), "files"),
+            lambda: write(L.known_id_violations(log, shared), "refused"),
+            lambda: self._write_changed(log, previous, parts, runs),
+        )
+        commit = self.spark.createDataFrame([(run, parts)], "run STRING, parts MAP<INT, STRING>")
+        commit = commit.withColumn("committed_at", F.current_timestamp())
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
+    def _write_changed(self, log: DataFrame, previous: DataFrame, parts: dict[int, str], runs: list[str]) -> None:
+        """Write the parts of the events table whose accepted files changed, and note the latest run as theirs."""
+        parsed, run = self._read("parsed", PARSED_SCHEMA), runs[-1]
         changed = log.select("file", "accepted").join(previous.select("file", F.col("accepted").alias("_was")), "file", "left")
         changed = changed.where(F.col("accepted") != F.coalesce("_was", F.lit(False))).select("file")
         parsed = parsed.where(F.col("run").isin(runs))
@@ -169,10 +184,7 @@ class FeedStore:
             kept = parsed.where(F.col("part").isin(touched)).join(log.where("accepted").select("file"), "file", "left_semi")
             table = sessionize(kept.select(*CLEAN_COLUMNS), self.timeout_minutes)
             self._write_parts(table.withColumn("part", _part(F.col("customer_id"), len(parts))), "events", run)
-        parts = parts | dict.fromkeys(touched, run)
-        commit = self.spark.createDataFrame([(run, parts)], "run STRING, parts MAP<INT, STRING>")
-        commit = commit.withColumn("committed_at", F.current_timestamp())
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        parts.update(dict.fromkeys(touched, run))
 
     def _write_parts(self, events: DataFrame, table: str, run: str) -> None:
         """Write events by part, each part in as many files as its size asks for, sorted by customer and time."""
@@ -193,6 +205,13 @@ class FeedStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {source}")
 
 
+def _together(*steps: Callable[[], None]) -> None:
+    """Run steps that do not need each other at the same time, as most of a small load is waiting for jobs to start."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for step in [pool.submit(s) for s in steps]:
+            step.result()
+
+
 def _part(customer_id: Column, parts: int) -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(parts)).cast("int").alias("part")
 
@@ -310,10 +329,9 @@ def daily_load_metrics(spark: SparkSession, folder: str, name: str = "daily_feed
     unlisted = lines.join(files, "file", "left_anti").select("file").distinct()
     landed = landed.select("file", "landed_at", "day").unionByName(unlisted, allowMissingColumns=True).checkpoint()
     days = [r.day for r in landed.select("day").distinct().orderBy(F.asc_nulls_last("day")).collect()]
-    for number, day in enumerate(days):
-        today = landed.where(F.col("day").eqNullSafe(F.lit(day)))
-        events = fs.load(lines.join(today, "file", "left_semi").select(*lines.columns), landed)
-        refused = today.join(fs.file_log().where("not accepted"), "file", "left_semi")
+
+    def record(number: int, day: int | None, today: DataFrame, log: DataFrame, events: DataFrame) -> None:
+        refused = today.join(log.where("not accepted"), "file", "left_semi")
         row = metrics_of_events(events).select(
             F.date_add(F.lit("1970-01-01").cast("date"), F.lit(day).cast("int")).alias("load_date"),
             F.lit(today.count()).cast("long").alias("files"),
@@ -322,6 +340,16 @@ def daily_load_metrics(spark: SparkSession, folder: str, name: str = "daily_feed
             *ORDER_METRIC_COLUMNS,
         )
         store.write_parquet(row.coalesce(1), f"{fs.root}/metrics/{number}")
+
+    # A load leaves the files of earlier tables alone, so a day's metrics are taken while later days load.
+    with ThreadPoolExecutor(2) as pool:
+        records = []
+        for number, day in enumerate(days):
+            today = landed.where(F.col("day").eqNullSafe(F.lit(day)))
+            events = fs.load(lines.join(today, "file", "left_semi").select(*lines.columns), landed)
+            records.append(pool.submit(record, number, day, today, fs.file_log(), events))
+        for done in records:
+            done.result()
     found = [f"{fs.root}/metrics/{number}" for number in range(len(days))]
     schema = "load_date DATE, files BIGINT, refused_files BIGINT, events BIGINT, " + ", ".join(f"{c} DOUBLE" for c in ORDER_METRIC_COLUMNS)
     return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 import random
 import uuid
 from collections import Counter, defaultdict
@@ -256,6 +257,26 @@ def test_an_empty_feed_gives_an_empty_table_and_null_metrics(spark):
     assert ingest.daily_load_metrics(spark, folder).count() == 0
 
 
+def test_a_day_is_measured_while_the_next_one_loads(spark, monkeypatch):
+    folder, days = f"{shared_dir(spark)}/clickpath-tests/{uuid.uuid4().hex}", [dt.datetime(2026, 3, d, 12, tzinfo=dt.timezone.utc) for d in (2, 3)]
+    line = '{"id": %d, "type": "x", "event": {"ip": "1", "customer-id": 7, "timestamp": "2026-03-02T10:00:00"}}'
+    spark.createDataFrame([(f"f{n}", 1, line % n) for n in (0, 1)], FEED_LINE).write.parquet(f"{folder}/feed_lines.parquet")
+    spark.createDataFrame([(f"f{n}", t, 1, 0, None) for n, t in enumerate(days)], FEED_FILE).write.parquet(f"{folder}/feed_files.parquet")
+    loads, second, waited = [], threading.Event(), []
+    load, measure = ingest.FeedStore.load, ingest.metrics_of_events
+
+    def loading(*args):
+        loads.append(1)
+        if len(loads) == 2:
+            second.set()
+        return load(*args)
+
+    monkeypatch.setattr(ingest.FeedStore, "load", loading)
+    monkeypatch.setattr(ingest, "metrics_of_events", lambda events: waited.append(second.wait(60)) or measure(events))
+    got = ingest.daily_load_metrics(spark, folder, f"daily_{uuid.uuid4().hex}").orderBy("load_date").collect()
+    assert waited == [True, True] and [r.events for r in got] == [1, 2]
+
+
 def test_an_unchanged_rerun_writes_nothing(spark):
     store, files, lines = _store(spark), _manifest(spark, ["a"]), _one_line_files(spark, ["a"])
     store.load(lines, files)
