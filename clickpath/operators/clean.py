@@ -30,13 +30,16 @@ def flatten_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Text columns are copied unchanged; unusable times become null.  ``keep`` names raw
     columns to carry along (such as ``received_at``).
+
+    The time is a generated column, so it is parsed once for each event.  Spark would copy the
+    expression of a plain column into every later filter on the time, and parse it there again.
     """
     ev = F.col("event")
-    return raw.select(
+    flat = raw.select(
         *[F.col(c) for c in keep],
         F.col("id"),
         F.col("type").alias("event_type"),
-        parse_event_time(ev["timestamp"]).alias("timestamp"),
+        ev["timestamp"].alias("_time"),
         customer_id_text().alias("customer_id"),
         ev["user-agent"].alias("user_agent"),
         ev["ip"].alias("ip"),
@@ -44,12 +47,14 @@ def flatten_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         ev["page"].alias("page"),
         ev["referrer"].alias("referrer"),
     )
+    parsed = flat.select("*", F.explode(F.array(parse_event_time(F.col("_time")))).alias("timestamp"))
+    return parsed.select(*keep, *CLEAN_COLUMNS)
 
 
 def clean_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Identified events with a non-null id and a usable time, one row per input row."""
-    flat = flatten_events(raw.where(is_identified()), keep)
-    return flat.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(*CLEAN_COLUMNS, *keep)
+    flat = flatten_events(raw.where(is_identified() & F.col("id").isNotNull()), keep)
+    return flat.where(F.col("timestamp").isNotNull()).select(*CLEAN_COLUMNS, *keep)
 
 
 def clean_product_events(raw: DataFrame) -> DataFrame:

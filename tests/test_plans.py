@@ -38,3 +38,10 @@ def test_a_hot_group_is_dealt_out_for_its_median(spark):
     assert {r["g"]: r["median"] for r in got.collect()} == {
         r["g"]: r["m"] for r in rows.groupBy("g").agg(F.median("v").alias("m")).collect()
     }
+
+
+def test_event_times_are_parsed_once(spark, small):
+    """A later filter on the time does not parse it again."""
+    events = metrics.clean_events(spark, small)
+    plan = _plan(events.where(F.hour("timestamp") > 3).groupBy("customer_id").agg(F.max("timestamp")))
+    assert plan.count("RLIKE") == 1
