@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from clickpath.functions.quantiles import exact_median, median_columns
-from clickpath.plans import metrics, study
+from clickpath.operators.products import common_sessions
+from clickpath.plans import metrics, study, tables
 
 
 def _plan(df):
@@ -45,3 +46,8 @@ def test_event_times_are_parsed_once(spark, small):
     events = metrics.clean_events(spark, small)
     plan = _plan(events.where(F.hour("timestamp") > 3).groupBy("customer_id").agg(F.max("timestamp")))
     assert plan.count("RLIKE") == 1
+
+
+def test_sessions_are_paired_in_a_set_number_of_parts(spark, small):
+    """Spark does not merge the parts whose few bytes make many pairs of products."""
+    assert "REPARTITION_BY_NUM" in _plan(common_sessions(tables.clean_products(spark, small)))
