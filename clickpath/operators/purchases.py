@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from clickpath.config import DEFAULT_TIMEOUT_MINUTES, PURCHASE_EVENT
 from clickpath.functions.quantiles import median_columns
 from clickpath.functions.timecols import micros_between, micros_to_minutes
-from clickpath.operators.sessions import purchase_measures, sessions, sweep_sessions
+from clickpath.operators.sessions import number_buckets, purchase_measures, sessions, timeout_width
+from clickpath.operators.timeline import bucket_table
 
 
 def first_purchases(events: DataFrame, purchase_event: str = PURCHASE_EVENT) -> DataFrame:
@@ -130,17 +131,52 @@ def visits_distribution(buyers: DataFrame) -> DataFrame:
     return per_buyer.groupBy("session_count").agg(F.count(F.lit(1)).alias("buyers"))
 
 
+def visits_by_timeout(
+    events: DataFrame,
+    timeouts_minutes: list[int],
+    purchase_event: str = PURCHASE_EVENT,
+) -> DataFrame:
+    """``timeout_minutes, visits, minutes`` of every session before a first purchase, at each timeout.
+
+    ``visits`` is the buyer's number of such sessions, on the first of them only.  Sessions are
+    numbered in time order, so it is the number of the last one to start before the purchase.  Buckets
+    of later sessions, and of customers who never buy, are dropped before the rest are copied for
+    each timeout.
+    """
+    names = [f"_sid_{i}" for i in range(len(timeouts_minutes))]
+    buckets = bucket_table(events, timeout_width(timeouts_minutes), aggs=[purchase_measures(purchase_event)[0].bucket])
+    buyers = with_first_purchase(number_buckets(buckets, timeouts_minutes, names))
+    before = F.col("b_start") < F.col("first_purchase_time")
+    visits = [F.max(F.when(before, F.col(n))).over(Window.partitionBy("customer_id")) for n in names]
+    per_timeout = [
+        F.struct(F.lit(int(t)).alias("timeout_minutes"), F.col(n).alias("session_id"), v.alias("visits"))
+        for t, n, v in zip(timeouts_minutes, names, visits)
+    ]
+    counted = F.filter("_t", lambda t: t["session_id"] <= t["visits"])
+    rows = (
+        buyers.where(F.col("first_purchase_time").isNotNull())
+        .select("customer_id", "b_start", "b_end", F.array(*per_timeout).alias("_t"))
+        .select("customer_id", "b_start", "b_end", F.inline(counted))
+    )
+    sessions_df = rows.groupBy("timeout_minutes", "customer_id", "session_id").agg(
+        F.max("visits").alias("visits"), micros_between(F.min("b_start"), F.max("b_end")).alias("micros")
+    )
+    return sessions_df.select(
+        "timeout_minutes",
+        F.when(F.col("session_id") == 1, F.col("visits")).alias("visits"),
+        micros_to_minutes(F.col("micros")).alias("minutes"),
+    )
+
+
 def order_metrics_by_timeout(
     events: DataFrame,
     timeouts_minutes: list[int],
     purchase_event: str = PURCHASE_EVENT,
 ) -> DataFrame:
     """The two order metrics for each timeout, from one sweep over the events."""
-    s = sweep_sessions(events, timeouts_minutes, purchase_measures(purchase_event))
-    buyers = with_first_purchase(s, ("timeout_minutes", "customer_id")).where(
-        F.col("first_purchase_time").isNotNull()
-    )
-    return order_metrics_from_sessions(buyers, by=("timeout_minutes",), groups=len(timeouts_minutes))
+    found = visits_by_timeout(events, timeouts_minutes, purchase_event)
+    columns = dict(zip(METRIC_NAMES, ("visits", "minutes")))
+    return median_columns(found, columns, by=("timeout_minutes",), groups=len(timeouts_minutes))
 
 
 def order_metrics_by_week(buyers: DataFrame) -> DataFrame:

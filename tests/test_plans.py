@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.quantiles import exact_median, median_columns
 from clickpath.operators.products import common_sessions
+from clickpath.operators.purchases import visits_by_timeout
 from clickpath.plans import metrics, study, tables
 
 
@@ -48,6 +49,13 @@ def test_event_times_are_parsed_once(spark, small):
     assert plan.count("RLIKE") == 1
 
 
+def test_sessions_are_not_sorted_again_for_each_timeout(spark, small):
+    """Purchases are found before the rows are copied for each timeout, so no window holds the copies."""
+    plan = _plan(visits_by_timeout(tables.clean(spark, small), [5, 6, 7]))
+    after_copying = plan.split("Generate inline")[0]
+    assert "Window" in plan and "Window" not in after_copying and "Sort [" not in after_copying
+
+
 def test_sessions_are_paired_in_a_set_number_of_parts(spark, small):
     """Spark does not merge the parts whose few bytes make many pairs of products."""
     assert "REPARTITION_BY_NUM" in _plan(common_sessions(tables.clean_products(spark, small)))
