@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from clickpath.config import LATENESS_BOUND_MINUTES, MICROS_PER_MINUTE, PURCHASE_EVENT
 from clickpath.functions.timecols import epoch_micros
 from clickpath.operators.clean import is_identified, usable_time_rows
+from clickpath.schema import EVENT_PAYLOAD
+from clickpath.sources import store
+
+# So many ids at most are sent to every task, at about 50 bytes each.  With more, Spark chooses how to join them.
+BROADCAST_IDS = 4_000_000
 
 
 def event_type_profile(raw: DataFrame, purchase_event: str = PURCHASE_EVENT) -> DataFrame:
@@ -65,6 +70,60 @@ def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def version_digest() -> Column:
+    """64 bits that tell the versions of one id apart.  Hashing skips nulls, so each value is followed by whether it is null."""
+    event = F.col("event")
+    values = [F.col("received_at"), F.col("type"), *[event[name] for name in EVENT_PAYLOAD.fieldNames()]]
+    return F.xxhash64(event.isNull(), *[part for value in values for part in (value, value.isNull())])
+
+
+def merge_batch(current: DataFrame, batch: DataFrame, path: str) -> DataFrame:
+    """``current``, a table keyed by id, after an upsert of ``batch``, storing only what changes under ``path``.
+
+    The rows are those of :func:`merge_versions`.  Ids and digests tell which ids are new, which rows are
+    stored already and which ids have several versions.  Whole rows are shuffled only for the last, so neither
+    a new row nor one that is delivered again costs more than its id and digest.
+    """
+    batch = batch.where(F.col("id").isNotNull())
+    known, added = [
+        rows.select("id", version_digest().alias("digest"), F.lit(stored).alias("stored"))
+        for rows, stored in ((current, True), (batch, False))
+    ]
+    found = known.unionByName(added).groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("stored").alias("stored"), F.min("digest").alias("low"), F.max("digest").alias("high")
+    )
+    kind = F.when(F.col("rows") == 1, "new").when(F.col("stored") & (F.col("low") == F.col("high")), "stored").otherwise("several")
+    ids = found.where("rows > 1 or not stored").select("id", kind.alias("kind")).persist()
+    try:
+        counts = {row["kind"]: row["count"] for row in ids.groupBy("kind").count().collect()}
+        new, several = counts.get("new", 0), counts.get("several", 0)
+        if not new and not several:
+            return current
+        others = sum(counts.values()) - new
+        if new < others:
+            changed = _with_ids(batch, ids.where("kind = 'new'"), new, "left_semi")
+        else:
+            changed = _with_ids(batch, ids.where("kind != 'new'"), others, "left_anti")
+        if several:
+            open_ids = ids.where("kind = 'several'")
+            store.write_parquet(open_ids.select("id"), f"{path}/replaced")
+            versions = [_with_ids(rows, open_ids, several, "left_semi") for rows in (current, batch)]
+            changed = changed.unionByName(merge_versions(*versions))
+        store.write_parquet(changed, f"{path}/rows")
+    finally:
+        ids.unpersist()
+    spark = batch.sparkSession
+    if several:
+        current = _with_ids(current, spark.read.schema("id BIGINT").parquet(f"{path}/replaced"), several, "left_anti")
+    return current.unionByName(spark.read.schema(batch.schema).parquet(f"{path}/rows"))
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame, count: int, how: str) -> DataFrame:
+    """The ``rows`` with (``left_semi``) or without (``left_anti``) one of the ``count`` ids."""
+    ids = ids.select("id")
+    return rows.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "id", how)
+
+
 def _delay_micros() -> Column:
     """Arrival delay: ``received_at`` minus the event time read as UTC, in microseconds."""
     return F.unix_micros(F.col("received_at")) - epoch_micros(F.col("_event_time"))

@@ -14,7 +14,6 @@ from clickpath.plans import tables
 from clickpath.plans.study import timeout_grid
 from clickpath.plans.metrics import SWEEP
 from clickpath.schema import TRACKER_EVENT
-from clickpath.sources import store
 
 # percentile_approx accuracy: rank error at most 1 / ACCURACY of the input size.
 ACCURACY = 10_000
@@ -43,12 +42,8 @@ def merge_event_versions(spark: SparkSession, folder: str, batches: int = 3) ->
     part = F.pmod(F.xxhash64(*raw.columns), F.lit(batches))
     base = run_dir(spark, "merge_event_versions")
     current = spark.createDataFrame([], TRACKER_EVENT)
-    order = list(range(batches)) + [0]
-    for step, b in enumerate(order):
-        merged = Q.merge_versions(current, raw.where(part == b))
-        path = f"{base}/v{step:04d}"
-        store.write_parquet(merged, path)
-        current = spark.read.schema(TRACKER_EVENT).parquet(path)
+    for step, b in enumerate([*range(batches), 0]):
+        current = Q.merge_batch(current, raw.where(part == b), f"{base}/v{step:04d}")
     return current
 
 
