@@ -48,6 +48,9 @@ SESSION = (
     "purchase_time TIMESTAMP_NTZ, purchase_count BIGINT, received_at TIMESTAMP"
 )
 BUCKET = "customer_id STRING, b_start TIMESTAMP_NTZ, b_end TIMESTAMP_NTZ, b_events BIGINT, received_at TIMESTAMP, counted BOOLEAN"
+# What sessions and gaps are made of.
+SESSION_EVENT = ("customer_id", "event_type", "timestamp", "received_at")
+GAP_EVENT = ("customer_id", "timestamp", "received_at")
 # The length of a session before the first purchase, or that the customer has bought.
 HISTORY = "customer_id STRING, micros BIGINT, bought BOOLEAN"
 VISITS, MINUTES = 0, 1
@@ -87,13 +90,15 @@ class TrackerStream:
         raw = self.spark.readStream.schema(TRACKER_EVENT).parquet(source)
         cleaned = clean_events(raw, keep=("received_at",))
         late = F.unix_micros("received_at") - epoch_micros(F.col("timestamp")) > self.lateness
+        on_time = cleaned.where(~late)
+        # A batch is handed over as finished rows, so columns that it does not use must be left out before.
         queries = []
         if "late" in self.outputs:
             queries.append(self._start(cleaned.where(late), "late", self._write("late")))
         if "sessions" in self.outputs or "metrics" in self.outputs:
-            queries.append(self._start(cleaned.where(~late), "sessions", self._write_sessions))
+            queries.append(self._start(on_time.select(*SESSION_EVENT), "sessions", self._write_sessions))
         if "gaps" in self.outputs:
-            queries.append(self._start(cleaned.where(~late), "gaps", self._write_gaps))
+            queries.append(self._start(on_time.select(*GAP_EVENT), "gaps", self._write_gaps))
         for query in queries:
             query.awaitTermination()
 

@@ -140,3 +140,12 @@ def test_sessions_grow_and_are_numbered_over_batches(spark):
     assert [(x["customer_id"], x["session_id"], x["duration_minutes"], x["event_count"]) for x in got] == [
         ("1", 1, 0.0, 1), ("1", 2, 14.0, 3), ("1", 3, 0.0, 1), ("2", 1, 0.0, 1), ("2", 2, 0.0, 1),
     ]
+
+
+def test_batches_hold_only_the_columns_they_use(spark, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(TrackerStream, "_write_sessions", lambda self, df, batch_id: seen.update(sessions=set(df.columns)))
+    monkeypatch.setattr(TrackerStream, "_write_gaps", lambda self, df, batch_id: seen.update(gaps=set(df.columns)))
+    _streamed(spark, [[(1, 0)]], "sessions", "gaps")
+    used = {"customer_id", "timestamp", "received_at"}
+    assert seen == {"sessions": used | {"event_type"}, "gaps": used}
